@@ -2,24 +2,26 @@
 
 The monthly totals that every report metric reads are tiny (months x areas or
 months x managers) but each stands for a full scan of a fact. They are written
-once to the session's checkpoint folder (``spark.checkpoint.dir``, a shared
-folder on a cluster): later stages read the small files, lineage is cut, and a
-lost executor does not send Spark back to the raw facts.
+once as Parquet under the session's checkpoint folder (``spark.checkpoint.dir``,
+a shared folder on a cluster) and read back: later stages read the small files
+with exact size statistics (so joins against them are planned as broadcasts),
+lineage is cut, and a lost executor does not send Spark back to the raw facts.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import os
+import uuid
+
 from pyspark.sql import DataFrame
 
 from ..session import ensure_checkpoint_dir
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` reliably and return the frame that reads it back."""
-    ensure_checkpoint_dir(df.sparkSession)
-    df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
+def materialize(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Write ``df`` to a new folder under the checkpoint folder and read it back."""
+    spark = df.sparkSession
+    folder = os.path.join(ensure_checkpoint_dir(spark), "ledgerlens", uuid.uuid4().hex)
+    out = df.coalesce(partitions) if partitions else df
+    out.write.parquet(folder)
+    return spark.read.parquet(folder)

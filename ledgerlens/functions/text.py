@@ -1,10 +1,13 @@
 """Normalising free-text names (provinces, areas, managers).
 
-Names arrive in decomposed Unicode, upper case or padded. Matching folds them
-to NFC, strips surrounding whitespace and case-folds. Spark has no Unicode
-normalisation built in, so the fold runs as a vectorised pandas UDF; callers
-apply it to the *distinct* raw names and join the result back, which keeps the
-Python work proportional to the number of spellings, not of rows.
+Names arrive in decomposed Unicode, upper case or padded. Matching compares
+them after stripping surrounding whitespace under the ICU ``UNICODE_CI``
+collation, which treats canonically equivalent forms (NFC and NFD) and case
+variants as equal while keeping accents distinct; the comparison runs inside
+the JVM and joins on it are hash joins on the collation key.
+
+Where a normalised name must be *output* (a manager's name), it is NFC-folded
+by a vectorised pandas UDF applied to the few distinct names concerned.
 """
 
 from __future__ import annotations
@@ -42,6 +45,16 @@ def tidy_name_udf(values: pd.Series) -> pd.Series:
     return values.map(tidy_name, na_action="ignore")
 
 
+def strip_spaces(col: Column) -> Column:
+    """Remove leading and trailing Unicode whitespace."""
+    return F.regexp_replace(col, r"(?U)^\s+|\s+$", "")
+
+
+def name_key(col: Column) -> Column:
+    """Comparison key of a typed name: stripped, compared case- and form-insensitively."""
+    return F.collate(strip_spaces(col), "UNICODE_CI")
+
+
 def email_key(col: Column) -> Column:
     """Emails compare trimmed and lower-cased."""
     return F.lower(F.trim(col))

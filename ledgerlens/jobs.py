@@ -416,3 +416,70 @@ def approval_rate_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 def manager_area_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Managers whose set of areas changes between reported months."""
     return quality.manager_area_moves(manager_kpis(_inputs(spark, data_dir), with_ids=False))
+
+
+# -- rebuilding after late data -----------------------------------------------------------------
+def late_months(spark: SparkSession, data_dir: str, since: dt.datetime, last_month: int) -> DataFrame:
+    """Months whose YTD results change because of rows loaded after ``since``."""
+    inputs = _inputs(spark, data_dir)
+    from .functions.periods import month_key as _mk, year_start_key
+    since_col = F.lit(since).cast("timestamp")
+    loans = (inputs.loan_snapshots.dropDuplicates(quality.VERSION_KEY).where(F.col("loaded_at") > since_col)
+             .groupBy(F.col("kpi_month").alias("month")).agg(F.count(F.lit(1)).alias("late_loan_rows")))
+    from .sources.ledger import distinct_lines
+    lines = (distinct_lines(inputs.ledger_entries.select("source_file", "line_no", "transaction_date", "loaded_at"))
+             .where(F.col("loaded_at") > since_col)
+             .groupBy(_mk(F.col("transaction_date")).alias("month")).agg(F.count(F.lit(1)).alias("late_ledger_lines")))
+    touched = loans.select("month").unionByName(lines.select("month")).distinct()
+    first = touched.groupBy(F.floor(F.col("month") / 100).alias("year")).agg(F.min("month").alias("first"))
+    last = F.least(F.col("year") * 100 + 12, F.lit(last_month))
+    rebuilt = (first.where(F.col("first") <= last_month)
+               .select(F.explode(F.sequence(F.col("first").cast("long"), last.cast("long"))).alias("month"))
+               .where(F.col("month") % 100 <= 12).where(F.col("month") % 100 >= 1))
+    return (rebuilt.join(loans, "month", "left").join(lines, "month", "left")
+            .select(F.col("month").cast("long").alias("yearmonth"),
+                    F.coalesce("late_loan_rows", F.lit(0)).cast("long").alias("late_loan_rows"),
+                    F.coalesce("late_ledger_lines", F.lit(0)).cast("long").alias("late_ledger_lines")))
+
+
+def rebuild_late_months(spark: SparkSession, data_dir: str,
+                        since: dt.datetime = dt.datetime(2024, 3, 1), last_month: int = 202406,
+                        warehouse_dir: str | None = None) -> DataFrame:
+    """Find the months that rows loaded after ``since`` change, rebuild exactly those and log each."""
+    from .plans.publish import Warehouse, run_rebuild
+    months = late_months(spark, data_dir, since, last_month)
+    listed = [r.yearmonth for r in months.select("yearmonth").collect()]
+    if listed:
+        wh = Warehouse(warehouse_dir) if warehouse_dir else default_warehouse(spark)
+        run_rebuild(_inputs(spark, data_dir), listed, wh)
+    return months
+
+
+# -- forward-looking views ----------------------------------------------------------------------
+def bucket_roll_forecast(spark: SparkSession, data_dir: str, p: int = 202312, horizon: int = 6) -> DataFrame:
+    """Loan counts by debt group projected ahead with observed roll rates."""
+    from .operators.forecast import bucket_roll_forecast as _forecast
+    return _forecast(current_loans(_inputs(spark, data_dir)), p, horizon)
+
+
+def write_off_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each loan open at 202312 is written off within six months."""
+    from .operators.forecast import write_off_propensity as _propensity
+    return _propensity(current_loans(_inputs(spark, data_dir)))
+
+
+def manager_clusters(spark: SparkSession, data_dir: str, p: int = 202312, k: int = 3) -> DataFrame:
+    """Peer clusters of managers by their YTD averaged KPIs and scores."""
+    from .operators.forecast import manager_clusters as _clusters
+    r = MonthlyReport(_inputs(spark, data_dir), [p])
+    dim = r.managers
+    return _clusters(r.averages, r.scores, k).join(dim, "sales_email", "left")
+
+
+def area_profit_forecast(spark: SparkSession, data_dir: str, last_month: int = 202406,
+                         horizon: int = 6) -> DataFrame:
+    """Each area's YTD profit forecast for the months after ``last_month``."""
+    from .operators.forecast import area_profit_forecast as _forecast
+    months = month_range(last_month // 100 * 100 - 99, last_month)
+    r = MonthlyReport(_inputs(spark, data_dir), months)
+    return _forecast(reports.area_monthly_increments(r), last_month, horizon)

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import config
-from ..functions.joins import sized
 from ..functions.numeric import as_money
 from ..functions.periods import month_key, report_months, ytd_join
 from ..sources.ledger import LINE_KEY
@@ -36,7 +35,7 @@ def report_lines(inputs: Inputs) -> DataFrame:
         "source_file", "line_no", "transaction_date", "account_code", "amount",
         area_char().alias("area_id"), metric_of(F.col("account_code"), rules).alias("metric_id"))
     kept = (ledger.where(F.col("metric_id").isNotNull())
-            .join(sized(inputs.area_ids), "area_id", "left_semi"))
+            .join(inputs.area_ids, "area_id", "left_semi"))
     return (kept.dropDuplicates(LINE_KEY)
             .withColumn("transaction_month", month_key(F.col("transaction_date"))))
 

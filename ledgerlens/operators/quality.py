@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from ..functions.joins import sized
 from ..functions.numeric import as_money
 from ..functions.periods import add_months_key, month_key, month_start
-from ..functions.text import fold_name_udf
 from ..sources.ledger import LINE_KEY, direction, distinct_lines
 from ..sources.loans import KEY, latest_versions, pos_areas
-from ..sources.managers import area_lookup, sheet_cells
+from ..sources.managers import sheet_cells, with_area
 from ..sources.tables import Inputs
 from .accounts import load_rules, metric_of
 from .ledger_metrics import area_char
@@ -44,15 +43,14 @@ def validate_inputs(inputs: Inputs) -> DataFrame:
     rules = load_rules(inputs.account_rules)
     ledger = inputs.ledger_entries
     led_raw = ledger.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(*LINE_KEY).alias("lines"))
-    ids = [r.area_id for r in sized(inputs.area_ids).collect()]
+    ids = [r.area_id for r in inputs.area_ids.collect()]
     lines = distinct_lines(ledger.select(*LINE_KEY, "account_code", "analysis_code"))
     led_cur = lines.agg(
         F.count(F.when(metric_of(F.col("account_code"), rules).isNull(), 1)).alias("unmapped"),
         F.count(F.when(area_char().isNull() | ~area_char().isin(ids), 1)).alias("unknown_area"))
 
     sheet = inputs.manager_kpi_sheet
-    lookup = area_lookup(inputs, sheet.select("area_name"))
-    sheet_rows = (sheet.join(sized(lookup), F.col("area_name") == F.col("_raw_area"), "left")
+    sheet_rows = (with_area(sheet, inputs)
                   .agg(F.count(F.when(F.col("area_id").isNull(), 1)).alias("unknown_area")))
     rates = (sheet_cells(sheet).where(F.col("metric_id") == 37)
              .agg(F.count(F.when(F.col("raw_value") > 1, 1)).alias("rate_above_one")))
@@ -165,7 +163,7 @@ def late_postings(lines: DataFrame, grace_days: int = 7) -> DataFrame:
 
 def ledger_exceptions(inputs: Inputs) -> DataFrame:
     rules = load_rules(inputs.account_rules)
-    ids = [r.area_id for r in sized(inputs.area_ids).collect()]
+    ids = [r.area_id for r in inputs.area_ids.collect()]
     lines = distinct_lines(inputs.ledger_entries)
     code = F.col("analysis_code")
     reason = (F.when(F.length(code) < 9, F.lit("short_code"))

@@ -50,7 +50,8 @@ class MonthlyReport:
 
     @cached_property
     def loan_totals(self) -> DataFrame:
-        return materialize(with_month_windows(loan_month_area_totals(self.loans)))
+        # months x areas: a handful of rows per month whatever the number of loans
+        return materialize(with_month_windows(loan_month_area_totals(self.loans)), partitions=1)
 
     @cached_property
     def kpis(self) -> DataFrame:
@@ -58,15 +59,16 @@ class MonthlyReport:
 
     @cached_property
     def headcount(self) -> DataFrame:
-        return materialize(monthly_headcount(self.kpis))
+        return materialize(monthly_headcount(self.kpis), partitions=1)
 
     @cached_property
     def ledger_totals(self) -> DataFrame:
-        return materialize(ledger_month_totals(self.inputs))
+        # months x areas x metrics: bounded by the calendar and the rule set
+        return materialize(ledger_month_totals(self.inputs), partitions=1)
 
     @cached_property
     def area_ids(self) -> DataFrame:
-        return materialize(self.inputs.area_ids)
+        return self.inputs.area_ids
 
     @cached_property
     def managers(self) -> DataFrame:
@@ -75,11 +77,11 @@ class MonthlyReport:
     # -- area metrics -----------------------------------------------------------
     @cached_property
     def direct(self) -> DataFrame:
-        return direct_amounts(self.ledger_totals, self.months)
+        return materialize(direct_amounts(self.ledger_totals, self.months), partitions=1)
 
     @cached_property
     def shares(self) -> DataFrame:
-        return driver_shares(self.loan_totals, self.headcount, self.months)
+        return materialize(driver_shares(self.loan_totals, self.headcount, self.months), partitions=1)
 
     @cached_property
     def leaves(self) -> DataFrame:
@@ -87,7 +89,8 @@ class MonthlyReport:
 
     @cached_property
     def pnl(self) -> DataFrame:
-        return profit_and_loss(self.leaves, self.headcount, self.area_ids, self.month_list)
+        return materialize(profit_and_loss(self.leaves, self.headcount, self.area_ids, self.month_list),
+                           partitions=1)
 
     @cached_property
     def ratios(self) -> DataFrame:
@@ -95,7 +98,7 @@ class MonthlyReport:
 
     @cached_property
     def npl(self) -> DataFrame:
-        return npl_metrics(self.loan_totals, self.months)
+        return materialize(npl_metrics(self.loan_totals, self.months), partitions=1)
 
     @staticmethod
     def _area_frame(df: DataFrame) -> DataFrame:
@@ -104,13 +107,17 @@ class MonthlyReport:
 
     def area_metrics(self) -> DataFrame:
         """Metrics 1-32 and 48-50 per area and report month."""
-        return (self._area_frame(self.pnl).unionByName(self._area_frame(self.ratios))
-                .unionByName(self._area_frame(self.npl)))
+        return self._area_metrics
+
+    @cached_property
+    def _area_metrics(self) -> DataFrame:
+        return materialize(self._area_frame(self.pnl).unionByName(self._area_frame(self.ratios))
+                           .unionByName(self._area_frame(self.npl)), partitions=1)
 
     # -- manager metrics ---------------------------------------------------------
     @cached_property
     def averages(self) -> DataFrame:
-        return manager_averages(manager_month_totals(self.kpis), self.months)
+        return materialize(manager_averages(manager_month_totals(self.kpis), self.months))
 
     @cached_property
     def scores(self) -> DataFrame:

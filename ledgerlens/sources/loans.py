@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.joins import sized
-from ..functions.text import folded_lookup
+from ..functions.text import name_key
 from .tables import Inputs
 
 KEY = ["kpi_month", "application_id"]
@@ -36,22 +36,24 @@ def latest_versions(snapshots: DataFrame) -> DataFrame:
 
 
 def pos_areas(inputs: Inputs) -> DataFrame:
-    pos = inputs.pos_outlets.select("pos_code", "area_id").dropDuplicates(["pos_code"])
-    return sized(pos)
+    # pos_code is unique in the outlet list, so the join never multiplies loans
+    return inputs.small("pos_outlets").select("pos_code", "area_id")
 
 
-def province_lookup(inputs: Inputs, names: DataFrame, raw_col: str = "pos_city") -> DataFrame:
-    """Raw typed province name -> city_id, matching after NFC, trim and case fold.
+def province_lookup(inputs: Inputs) -> DataFrame:
+    """(name_key, city_id): typed province names resolve by folded name.
 
-    Built over the distinct spellings only; a folded name shared by two
-    provinces resolves to the smallest city_id.
+    A folded name shared by two provinces resolves to the smallest city_id.
     """
-    provinces = folded_lookup(inputs.provinces.select("pos_city", "city_id"), "pos_city")
-    provinces = (provinces.join(inputs.provinces.select("pos_city", "city_id"), "pos_city")
-                 .groupBy("name_key").agg(F.min("city_id").alias("city_id")))
-    spellings = folded_lookup(names, raw_col)
-    return (spellings.join(F.broadcast(provinces), "name_key", "inner")
-            .select(F.col(raw_col).alias("_raw_city"), "city_id"))
+    return (inputs.provinces.groupBy(name_key(F.col("pos_city")).alias("_city_key"))
+            .agg(F.min("city_id").alias("city_id")))
+
+
+def add_city(loans: DataFrame, inputs: Inputs) -> DataFrame:
+    """Add city_id from the typed province name; NULL when no province matches."""
+    lookup = sized(province_lookup(inputs))
+    return (loans.join(lookup, name_key(F.col("pos_city")) == F.col("_city_key"), "left")
+            .drop("_city_key"))
 
 
 def current_loans(inputs: Inputs, with_city: bool = False) -> DataFrame:
@@ -62,11 +64,7 @@ def current_loans(inputs: Inputs, with_city: bool = False) -> DataFrame:
     """
     latest = latest_versions(inputs.loan_snapshots)
     loans = latest.join(pos_areas(inputs), F.col("pos_cde") == F.col("pos_code"), "inner").drop("pos_code")
-    if with_city:
-        lookup = province_lookup(inputs, inputs.loan_snapshots.select("pos_city"))
-        loans = (loans.join(sized(lookup), F.col("pos_city") == F.col("_raw_city"), "left")
-                 .drop("_raw_city"))
-    return loans
+    return add_city(loans, inputs) if with_city else loans
 
 
 def ingest_loan_feed(inputs: Inputs) -> DataFrame:

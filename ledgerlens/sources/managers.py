@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..functions.joins import sized
-from ..functions.text import email_key, fold_name_udf, folded_lookup, tidy_name_udf
+from ..functions.text import email_key, name_key, tidy_name_udf
 from .tables import Inputs
 
 KPI_KEY = ["sales_email", "year_month", "metric_id"]
@@ -33,21 +33,21 @@ def sheet_cells(sheet: DataFrame) -> DataFrame:
             .withColumn("sales_email", email_key(F.col("email"))))
 
 
-def area_lookup(inputs: Inputs, names: DataFrame) -> DataFrame:
-    """Raw sheet area name -> sales_areas id, matching folded names."""
-    areas = (inputs.sales_areas.select(fold_name_udf(F.col("area_name")).alias("name_key"),
-                                       F.col("id").alias("area_id"))
-             .groupBy("name_key").agg(F.min("area_id").alias("area_id")))
-    return (folded_lookup(names, "area_name")
-            .join(F.broadcast(areas), "name_key", "inner")
-            .select(F.col("area_name").alias("_raw_area"), "area_id"))
+def area_lookup(inputs: Inputs) -> DataFrame:
+    """(_area_key, area_id): sheet area names resolve to sales_areas ids by folded name."""
+    return (inputs.sales_areas.groupBy(name_key(F.col("area_name")).alias("_area_key"))
+            .agg(F.min("id").alias("area_id")))
+
+
+def with_area(rows: DataFrame, inputs: Inputs) -> DataFrame:
+    """Add area_id from the sheet's area name; NULL when no area matches."""
+    lookup = sized(area_lookup(inputs))
+    return rows.join(lookup, name_key(F.col("area_name")) == F.col("_area_key"), "left").drop("_area_key")
 
 
 def resolved_cells(inputs: Inputs) -> DataFrame:
     """KPI cells with the area resolved; ``area_id`` NULL when no area matches."""
-    cells = sheet_cells(inputs.manager_kpi_sheet)
-    lookup = area_lookup(inputs, inputs.manager_kpi_sheet.select("area_name"))
-    return cells.join(sized(lookup), F.col("area_name") == F.col("_raw_area"), "left").drop("_raw_area")
+    return with_area(sheet_cells(inputs.manager_kpi_sheet), inputs)
 
 
 def _kpi_rows(inputs: Inputs) -> DataFrame:

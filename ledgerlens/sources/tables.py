@@ -6,6 +6,7 @@ import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -76,6 +77,7 @@ class Inputs:
         self.spark = spark
         self.base_dir = base_dir
         self._frames = dict(frames or {})
+        self._small: dict[str, bool] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, **frames: DataFrame) -> "Inputs":
@@ -99,6 +101,15 @@ class Inputs:
     report_layout = property(lambda self: self.table("report_layout"))
     account_rules = property(lambda self: self.table("account_rules"))
 
+    def small(self, name: str) -> DataFrame:
+        """A dimension table with a broadcast hint once its row count is proven small."""
+        if name not in self._small:
+            from ..functions.joins import fits_broadcast
+            self._small[name] = fits_broadcast(self.table(name))
+        df = self.table(name)
+        return F.broadcast(df) if self._small[name] else df
+
     @cached_property
     def area_ids(self) -> DataFrame:
-        return self.sales_areas.select(self.sales_areas["id"].alias("area_id")).distinct()
+        areas = self.small("sales_areas")
+        return areas.select(F.col("id").alias("area_id"))
