@@ -59,9 +59,16 @@ def approx_balance_quantiles(loans: DataFrame, accuracy: int = 10_000) -> DataFr
                       *[F.col("_q")[i].cast("long").alias(name) for i, name in enumerate(PERCENTILES)])
 
 
-def approx_distinct_applications(snapshots: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_applications(snapshots: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Distinct applications per raw POS code and month from mergeable HLL sketches.
+
+    The sketches are built map-side and merged after the shuffle; with 2^14
+    buckets the relative error is below 1%, and small groups (kept as exact
+    coupon lists inside the sketch) come out essentially exact.
+    """
+    sketch = F.hll_sketch_agg("application_id", lg_config_k)
     return (snapshots.groupBy("kpi_month", "pos_cde")
-            .agg(F.approx_count_distinct("application_id", rsd).cast("double").alias("approx_applications")))
+            .agg(F.hll_sketch_estimate(sketch).cast("double").alias("approx_applications")))
 
 
 def roll_pairs(loans: DataFrame) -> DataFrame:
