@@ -424,7 +424,7 @@ def late_months(spark: SparkSession, data_dir: str, since: dt.datetime, last_mon
     inputs = _inputs(spark, data_dir)
     from .functions.periods import month_key as _mk, year_start_key
     since_col = F.lit(since).cast("timestamp")
-    loans = (inputs.loan_snapshots.dropDuplicates(quality.VERSION_KEY).where(F.col("loaded_at") > since_col)
+    loans = (inputs.loan_snapshots.select(*quality.VERSION_KEY).distinct().where(F.col("loaded_at") > since_col)
              .groupBy(F.col("kpi_month").alias("month")).agg(F.count(F.lit(1)).alias("late_loan_rows")))
     from .sources.ledger import distinct_lines
     lines = (distinct_lines(inputs.ledger_entries.select("source_file", "line_no", "transaction_date", "loaded_at"))

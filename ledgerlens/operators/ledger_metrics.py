@@ -8,13 +8,15 @@ and they are reduced straight away to (month, area, metric) totals.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import config
 from ..functions.numeric import as_money
 from ..functions.periods import month_key, report_months, ytd_join
-from ..sources.ledger import LINE_KEY
+from ..sources.ledger import distinct_lines
 from ..sources.tables import Inputs
 from .accounts import load_rules, metric_of
 
@@ -27,22 +29,32 @@ def area_char(code_col: str = "analysis_code"):
     return F.when(F.length(c) >= AREA_POS, F.substring(c, AREA_POS, 1))
 
 
-def report_lines(inputs: Inputs) -> DataFrame:
+def report_lines(inputs: Inputs, months: tuple[int, int] | None = None) -> DataFrame:
     """Distinct kept ledger lines: (source_file, line_no, transaction_date,
-    transaction_month, account_code, area_id, metric_id, amount)."""
+    transaction_month, account_code, area_id, metric_id, amount).
+
+    ``months`` (first, last) keeps lines dated in those months, as a date
+    range the Parquet scan can use.
+    """
     rules = load_rules(inputs.account_rules)
-    ledger = inputs.ledger_entries.select(
+    ledger = inputs.ledger_entries
+    if months:
+        first = dt.date(months[0] // 100, months[0] % 100, 1)
+        last = months[1] + (89 if months[1] % 100 == 12 else 1)
+        after = dt.date(last // 100, last % 100, 1)
+        ledger = ledger.where((F.col("transaction_date") >= F.lit(first)) & (F.col("transaction_date") < F.lit(after)))
+    ledger = ledger.select(
         "source_file", "line_no", "transaction_date", "account_code", "amount",
         area_char().alias("area_id"), metric_of(F.col("account_code"), rules).alias("metric_id"))
     kept = (ledger.where(F.col("metric_id").isNotNull())
             .join(inputs.area_ids, "area_id", "left_semi"))
-    return (kept.dropDuplicates(LINE_KEY)
+    return (distinct_lines(kept)
             .withColumn("transaction_month", month_key(F.col("transaction_date"))))
 
 
-def ledger_month_totals(inputs: Inputs) -> DataFrame:
+def ledger_month_totals(inputs: Inputs, months: tuple[int, int] | None = None) -> DataFrame:
     """(month, area_id, metric_id, amount, lines) over kept distinct lines."""
-    return (report_lines(inputs)
+    return (report_lines(inputs, months)
             .groupBy(F.col("transaction_month").alias("month"), "area_id", "metric_id")
             .agg(F.sum(as_money(F.col("amount"))).alias("amount"), F.count(F.lit(1)).alias("lines")))
 

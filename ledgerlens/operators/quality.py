@@ -142,7 +142,7 @@ def _lateness(month_col: F.Column, loaded_at: F.Column, grace_days: int):
 
 
 def late_arrivals(inputs: Inputs, grace_days: int = 7) -> DataFrame:
-    loans = inputs.loan_snapshots.dropDuplicates(VERSION_KEY).select(
+    loans = inputs.loan_snapshots.select(*VERSION_KEY).distinct().select(
         F.lit("loan_snapshots").alias("table_name"), F.col("kpi_month").alias("month"), "loaded_at")
     lines = distinct_lines(inputs.ledger_entries.select(*LINE_KEY, "transaction_date", "loaded_at")).select(
         F.lit("ledger_entries").alias("table_name"), month_key(F.col("transaction_date")).alias("month"),

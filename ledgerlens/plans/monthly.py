@@ -42,11 +42,14 @@ class MonthlyReport:
         self.spark = inputs.spark
         self.month_list = validate_months(months)
         self.months = report_months(self.spark, self.month_list)
+        # every fact row any requested month needs: January of the first year to the last month
+        first = min(self.month_list)
+        self.span = (first - first % 100 + 1, max(self.month_list))
 
     # -- reduced inputs -------------------------------------------------------
     @cached_property
     def loans(self) -> DataFrame:
-        return current_loans(self.inputs)
+        return current_loans(self.inputs, months=self.span)
 
     @cached_property
     def loan_totals(self) -> DataFrame:
@@ -64,7 +67,7 @@ class MonthlyReport:
     @cached_property
     def ledger_totals(self) -> DataFrame:
         # months x areas x metrics: bounded by the calendar and the rule set
-        return materialize(ledger_month_totals(self.inputs), partitions=1)
+        return materialize(ledger_month_totals(self.inputs, self.span), partitions=1)
 
     @cached_property
     def area_ids(self) -> DataFrame:

@@ -16,7 +16,15 @@ LINE_KEY = ["source_file", "line_no"]
 
 
 def distinct_lines(ledger: DataFrame) -> DataFrame:
-    return ledger.dropDuplicates(LINE_KEY)
+    """One row per (source_file, line_no).
+
+    Repeated deliveries of a line are identical in every column, so a plain
+    ``distinct`` over the selected columns removes them; unlike
+    ``dropDuplicates`` on the key it plans as a hash aggregate (no sort of the
+    ledger), and partial aggregation drops repeats before the shuffle.
+    Callers select the columns they need first, keeping the shuffle narrow.
+    """
+    return ledger.distinct()
 
 
 def direction(col_name: str = "d_c"):

@@ -56,13 +56,20 @@ def add_city(loans: DataFrame, inputs: Inputs) -> DataFrame:
             .drop("_city_key"))
 
 
-def current_loans(inputs: Inputs, with_city: bool = False) -> DataFrame:
+def current_loans(inputs: Inputs, with_city: bool = False,
+                  months: tuple[int, int] | None = None) -> DataFrame:
     """Current loans: latest version per key whose POS code is known exactly.
 
     Adds ``area_id`` from the POS list and, when asked, ``city_id`` from the
-    typed province name.
+    typed province name. ``months`` (first, last) restricts the snapshot months
+    read; the bounds are plain comparisons on ``kpi_month``, so they reach the
+    Parquet scan (and prune partitions of a month-partitioned fact). As the
+    version key contains the month, filtering first changes no version choice.
     """
-    latest = latest_versions(inputs.loan_snapshots)
+    snapshots = inputs.loan_snapshots
+    if months:
+        snapshots = snapshots.where(F.col("kpi_month").between(months[0], months[1]))
+    latest = latest_versions(snapshots)
     loans = latest.join(pos_areas(inputs), F.col("pos_cde") == F.col("pos_code"), "inner").drop("pos_code")
     return add_city(loans, inputs) if with_city else loans
 

@@ -55,7 +55,7 @@ def _kpi_rows(inputs: Inputs) -> DataFrame:
     rows = (resolved_cells(inputs).where(F.col("area_id").isNotNull())
             .select("area_id", "sales_email", "year_month", F.col("metric_id").cast("int"),
                     F.col("raw_value").cast("decimal(28,8)").alias("value"))
-            .dropDuplicates(["sales_email", "year_month", "metric_id", "area_id", "value"]))
+            .distinct())
     return rows.withColumn("_rows", F.count(F.lit(1)).over(Window.partitionBy(*KPI_KEY)))
 
 
