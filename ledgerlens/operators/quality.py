@@ -242,3 +242,37 @@ def manager_area_moves(kpis: DataFrame) -> DataFrame:
             .select("sales_email", "year_month", "previous_month",
                     F.array_join("_prev", ",").alias("from_areas"),
                     F.array_join("areas", ",").alias("to_areas")))
+
+
+def check_constraints(df: DataFrame, key: list[str], unique: list[str] | None = None,
+                      max_lengths: dict[str, int] | None = None) -> DataFrame:
+    """Violations of a table's declared constraints: (rule, column, violations).
+
+    NULL key parts, repeated keys, repeated values of unique columns (NULLs may
+    repeat) and strings longer than allowed. Each check is one aggregate.
+    """
+    checks = [df.where(" OR ".join(f"`{c}` IS NULL" for c in key))
+              .agg(F.count(F.lit(1)).alias("violations"))
+              .select(F.lit("null_key").alias("rule"), F.lit(",".join(key)).alias("column"), "violations"),
+              df.groupBy(*key).count().where(F.col("count") > 1)
+              .agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("long").alias("violations"))
+              .select(F.lit("duplicate_key").alias("rule"), F.lit(",".join(key)).alias("column"), "violations")]
+    for col in unique or []:
+        checks.append(df.where(F.col(col).isNotNull()).groupBy(col).count().where(F.col("count") > 1)
+                      .agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("long").alias("violations"))
+                      .select(F.lit("duplicate_unique").alias("rule"), F.lit(col).alias("column"), "violations"))
+    for col, limit in (max_lengths or {}).items():
+        checks.append(df.agg(F.count(F.when(F.length(col) > limit, 1)).alias("violations"))
+                      .select(F.lit("too_long").alias("rule"), F.lit(col).alias("column"), "violations"))
+    out = checks[0]
+    for c in checks[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+def assert_constraints(df: DataFrame, name: str, key: list[str], **kwargs) -> None:
+    """Raise when ``df`` breaks its constraints, naming the table and rules."""
+    bad = [r for r in check_constraints(df, key, **kwargs).collect() if r.violations]
+    if bad:
+        detail = ", ".join(f"{r.rule}({r.column})={r.violations}" for r in bad)
+        raise ValueError(f"{name} breaks its constraints: {detail}")

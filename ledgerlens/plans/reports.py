@@ -33,8 +33,9 @@ def general_report(report: MonthlyReport, layout: DataFrame) -> DataFrame:
         digits = 0 if name in config.WHOLE_NUMBER_COLUMNS else 2
         shown = round_half_away(F.coalesce(F.col(name), F.lit(0.0)), digits)
         values.append(F.when(heading, F.lit(None).cast(f"decimal(38,{digits})")).otherwise(shown).alias(name))
-    return joined.select("yearmonth", "section_name", "metric_name", "metric_unit", *values,
-                         "report_order", "section_level")
+    return (joined.select("yearmonth", "section_name", "metric_name", "metric_unit", *values,
+                          "report_order", "section_level")
+            .orderBy("report_order", "yearmonth"))
 
 
 # -- roster and leaderboard -------------------------------------------------------------

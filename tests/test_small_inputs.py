@@ -71,3 +71,14 @@ def test_mean_driver_skips_months_without_qualifying_rows(spark):
     # D8: B = 400 / (150 + 500), C = 250 / (150 + 500)
     assert shares[("B", "D8")] == pytest.approx(400 / 650)
     assert shares[("C", "D8")] == pytest.approx(250 / 650)
+
+
+def test_constraint_check_counts_each_rule(spark):
+    from ledgerlens.operators.quality import check_constraints
+    # made-up rows: a NULL key part, one repeated key, a repeated unique value and an over-long name
+    df = spark.createDataFrame([(1, "a", "x"), (1, "a", "y"), (None, "b", "x"), (2, "c", "toolong")],
+                               "id int, code string, name string")
+    got = {(r.rule, r.column): r.violations
+           for r in check_constraints(df, ["id", "code"], unique=["name"], max_lengths={"name": 3}).collect()}
+    assert got == {("null_key", "id,code"): 1, ("duplicate_key", "id,code"): 1,
+                   ("duplicate_unique", "name"): 1, ("too_long", "name"): 1}
