@@ -29,9 +29,12 @@ def _rule_rows(table: str, counts: dict[str, F.Column]) -> list:
 def validate_inputs(inputs: Inputs) -> DataFrame:
     """One row per (table_name, rule) with its violation count, zeros included."""
     snaps = inputs.loan_snapshots
-    loan_raw = snaps.agg(F.count(F.lit(1)).alias("rows"),
-                         F.count_distinct(*VERSION_KEY).alias("versions"),
-                         F.count_distinct(*KEY).alias("keys"))
+    # copies per version, then versions per key: two partially aggregated shuffles
+    per_key = (snaps.groupBy(*VERSION_KEY).agg(F.count(F.lit(1)).alias("copies"))
+               .groupBy(*KEY).agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("versions")))
+    loan_raw = per_key.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
+                           F.coalesce(F.sum("versions"), F.lit(0)).alias("versions"),
+                           F.count(F.lit(1)).alias("keys"))
     latest = (latest_versions(snaps)
               .join(pos_areas(inputs), F.col("pos_cde") == F.col("pos_code"), "left"))
     b = F.col("max_bucket")
@@ -42,7 +45,8 @@ def validate_inputs(inputs: Inputs) -> DataFrame:
 
     rules = load_rules(inputs.account_rules)
     ledger = inputs.ledger_entries
-    led_raw = ledger.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(*LINE_KEY).alias("lines"))
+    led_raw = (ledger.groupBy(*LINE_KEY).agg(F.count(F.lit(1)).alias("copies"))
+               .agg(F.coalesce(F.sum("copies"), F.lit(0)).alias("rows"), F.count(F.lit(1)).alias("lines")))
     ids = [r.area_id for r in inputs.area_ids.collect()]
     lines = distinct_lines(ledger.select(*LINE_KEY, "account_code", "analysis_code"))
     led_cur = lines.agg(
