@@ -423,7 +423,9 @@ def late_months(spark: SparkSession, data_dir: str, since: dt.datetime, last_mon
     """Months whose YTD results change because of rows loaded after ``since``."""
     inputs = _inputs(spark, data_dir)
     from .functions.periods import month_key as _mk, year_start_key
-    since_col = F.lit(since).cast("timestamp")
+    # a cut-off without a zone is read as UTC, like loaded_at
+    since_utc = since if since.tzinfo else since.replace(tzinfo=dt.timezone.utc)
+    since_col = F.lit(since_utc)
     loans = (inputs.loan_snapshots.select(*quality.VERSION_KEY).distinct().where(F.col("loaded_at") > since_col)
              .groupBy(F.col("kpi_month").alias("month")).agg(F.count(F.lit(1)).alias("late_loan_rows")))
     from .sources.ledger import distinct_lines
