@@ -202,7 +202,7 @@ def general_report(spark: SparkSession, data_dir: str, months: list[int] | None
 
 def _ranking(inputs: Inputs, months: list[int]) -> tuple[MonthlyReport, DataFrame]:
     r = MonthlyReport(inputs, months)
-    roster = reports.manager_roster(inputs, r.kpis)
+    roster = reports.manager_roster(inputs, r.kpis, r.managers)
     return r, reports.manager_ranking(r, roster)
 
 
@@ -221,7 +221,7 @@ def manager_scorecard(spark: SparkSession, data_dir: str, p: int = P) -> DataFra
     """Rostered managers of month p with their KPIs and their area's ratios and NPL."""
     inputs = _inputs(spark, data_dir)
     r = MonthlyReport(inputs, [p])
-    roster = reports.manager_roster(inputs, r.kpis).where(F.col("year_month") == p)
+    roster = reports.manager_roster(inputs, r.kpis, r.managers).where(F.col("year_month") == p)
     card = reports.scorecard(r, roster)
     return card.select("year_month", "area_id", "sales_email", "ltn_avg", "psdn_avg", "approval_rate_avg",
                        "app_in_avg", "app_approved_avg", "cir", "margin", "hs_von", "hsbq_nhan_su",
@@ -474,8 +474,8 @@ def manager_clusters(spark: SparkSession, data_dir: str, p: int = 202312, k: int
     """Peer clusters of managers by their YTD averaged KPIs and scores."""
     from .operators.forecast import manager_clusters as _clusters
     r = MonthlyReport(_inputs(spark, data_dir), [p])
-    dim = r.managers
-    return _clusters(r.averages, r.scores, k).join(dim, "sales_email", "left")
+    return _clusters(r.averages, r.scores, k).join(r.managers.select("sales_email", "sales_id"),
+                                                   "sales_email", "left")
 
 
 def area_profit_forecast(spark: SparkSession, data_dir: str, last_month: int = 202406,

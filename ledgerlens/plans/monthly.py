@@ -75,7 +75,8 @@ class MonthlyReport:
 
     @cached_property
     def managers(self) -> DataFrame:
-        return materialize(manager_dim(self.inputs).select("sales_email", F.col("id").alias("sales_id")))
+        return materialize(manager_dim(self.inputs).select("sales_email", F.col("id").alias("sales_id"),
+                                                           "sales_name"))
 
     # -- area metrics -----------------------------------------------------------
     @cached_property
@@ -127,7 +128,7 @@ class MonthlyReport:
         return manager_scores(self.averages)
 
     def _manager_frame(self, df: DataFrame) -> DataFrame:
-        return (df.join(sized(self.managers), "sales_email", "left")
+        return (df.join(sized(self.managers.select("sales_email", "sales_id")), "sales_email", "left")
                 .select("sales_email", "sales_id", F.col("metric_id").cast("long").alias("metric_id"),
                         F.col("value").cast("double").alias("value"), F.col("p").alias("month_end")))
 

@@ -39,9 +39,14 @@ def general_report(report: MonthlyReport, layout: DataFrame) -> DataFrame:
 
 
 # -- roster and leaderboard -------------------------------------------------------------
-def manager_roster(inputs: Inputs, kpis: DataFrame) -> DataFrame:
-    """One row per (year_month, area_id, sales_email) with KPI rows, labelled."""
-    dim = manager_dim(inputs).select("sales_email", F.col("id").alias("sales_id"), "sales_name")
+def manager_roster(inputs: Inputs, kpis: DataFrame, managers: DataFrame | None = None) -> DataFrame:
+    """One row per (year_month, area_id, sales_email) with KPI rows, labelled.
+
+    ``managers`` is the manager dimension as (sales_email, sales_id, sales_name)
+    when already built; otherwise it is built here.
+    """
+    dim = managers if managers is not None else (
+        manager_dim(inputs).select("sales_email", F.col("id").alias("sales_id"), "sales_name"))
     areas = inputs.sales_areas.select(F.col("id").alias("area_id"), "area_name")
     roster = kpis.groupBy("year_month", "area_id", "sales_email").agg(F.count(F.lit(1)).alias("kpi_rows"))
     return (roster.join(sized(areas), "area_id", "left").join(sized(dim), "sales_email", "left")
