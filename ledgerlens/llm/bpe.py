@@ -35,8 +35,8 @@ VOCABULARY_FILE = "byte_bpe_50k.json"
 # How the byte-level vocabulary cuts text into words before merging.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Encoded words that a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 450_000
+# New words after which a Python worker forgets those that it has not met since the last time.
+REMEMBERED_WORDS = 120_000
 
 # Words of up to so many bytes are merged side by side.
 LONGEST_SHORT_WORD = 48
@@ -100,6 +100,7 @@ class BytePairCodec:
         self.before_word = re.compile(r" (?=\S)")
         self.special = regex.compile("|".join(map(regex.escape, self.added))) if self.added else None
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _made_from_own_bytes(self) -> np.ndarray:
         """True for each token that merging really gives for the token's own bytes."""
@@ -246,11 +247,12 @@ class BytePairCodec:
                 parts.append(words + self.pieces(text[at:]))
             else:
                 parts.append(self.pieces(text))
-        used = set().union(*parts)
         if len(self.known) > REMEMBERED_WORDS:
-            self.known = {w: self.known[w] for w in used if w in self.known}
+            self.known, self.older = {}, self.known
         self.known |= {token: np.array([i], "<u4").tobytes() for token, i in self.added.items()}
-        if new := list(used.difference(self.known)):
+        new = set().union(*parts).difference(self.known)
+        self.known |= {w: self.older[w] for w in new & self.older.keys()}
+        if new := list(new.difference(self.older)):
             self.learn(new)
         return [b"".join(map(self.known.__getitem__, words)) for words in parts]
 
@@ -271,7 +273,7 @@ def _codec(definition: str) -> BytePairCodec:
     return _codecs[key]
 
 
-def _slices(texts: pd.Series, characters: int = 4_000_000) -> Iterator[list[str]]:
+def _slices(texts: pd.Series, characters: int = 1_500_000) -> Iterator[list[str]]:
     """Texts in runs of bounded total length, so that few words are held at once."""
     part, size = [], 0
     for text in texts:
