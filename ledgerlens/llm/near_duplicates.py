@@ -16,8 +16,8 @@ documents form classes, also through others.
   each other). Every comparison counts the exact overlap of the multisets.
 * Rest: buckets may still hold members outside their hub's class, such as many
   texts around one common passage. Two of them can only be similar enough if they
-  share one of their rarest runs (a fifth of each text's), so those that do are
-  compared as well. This finds every remaining link without trying all pairs.
+  share one of their rarest runs, so those that do are compared as well. This finds
+  every remaining link without trying all pairs.
 
 Documents with equal words are grouped first and compared once. Documents without
 any word, null ones included, each form a class of their own. Shorter texts than
@@ -148,22 +148,24 @@ def similarity(left: pd.Series, right: pd.Series) -> pd.Series:
 def rare_run_pairs(bags: DataFrame, least_similarity: float) -> DataFrame:
     """Pairs (a, b) of different classes that can be similar enough, from (id, bag, class, outside).
 
-    Bags of n runs with similarity s share at least s * n of them, hence one of the
-    first n - s * n + 1 in any common order. With the rarest first, few others share it.
-    Pairs of which neither is ``outside`` its hub's class are left out.
+    Two bags of m and n runs with similarity s share at least s / (1 + s) * (m + n) of
+    them. In any common order the first shared run therefore has at least so many runs
+    from its own place on, in both bags. With the rarest runs first, few bags that are
+    less similar have one so early. Pairs of which neither is ``outside`` its hub's class
+    are left out.
     """
     runs = bags.select("id", F.explode("bag").alias("run"))
     spread = runs.groupBy("run").agg(F.count("*").alias("docs"))
     rarest = runs.join(spread, "run").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("docs", "run"))).alias("runs"))
     n = F.size("runs")
-    first = (n - F.ceil(n * F.lit(least_similarity) - 1e-6) + 1).cast("int")
-    first = rarest.select("id", n.alias("n"), F.explode(F.slice("runs", F.lit(1), first)).alias("r")).where("r.docs > 1")
-    first = materialize(first.select("id", "n", F.col("r.run").alias("run"))
+    most = (n - F.ceil(n * F.lit(least_similarity) - 1e-6) + 1).cast("int")
+    first = rarest.select("id", n.alias("n"), F.posexplode(F.slice("runs", F.lit(1), most)).alias("at", "r"))
+    first = materialize(first.where("r.docs > 1").select("id", "n", (F.col("n") - F.col("at")).alias("rest"), F.col("r.run").alias("run"))
                         .join(bags.select("id", "class", "outside"), "id"))
     a, b = first.where("outside").alias("a"), first.alias("b")
+    shared = F.lit(least_similarity / (1 + least_similarity)) * (F.col("a.n") + F.col("b.n")) - 1e-6
     fits = ((F.col("a.run") == F.col("b.run")) & (F.col("a.class") != F.col("b.class"))
-            & ((F.col("a.id") < F.col("b.id")) | ~F.col("b.outside"))
-            & (F.least("a.n", "b.n") >= F.lit(least_similarity) * F.greatest("a.n", "b.n")))
+            & ((F.col("a.id") < F.col("b.id")) | ~F.col("b.outside")) & (F.least("a.rest", "b.rest") >= shared))
     return a.join(b, fits).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
 
 
@@ -182,7 +184,9 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
             .agg(F.max(F.struct("standing", (-F.col("id")).alias("minus"))).alias("top"))
             .select("key", (-F.col("top.minus")).alias("hub")))
     members = materialize(members.join(hubs, "key").select("key", "id", "hub"))
-    contained = materialize(texts.join(members.select("id").distinct(), "id").mapInPandas(bags, "id long, bag array<int>"))
+    # These ids grow with the documents, so this join never broadcasts them.
+    contained = materialize(texts.join(members.select("id").distinct().hint("merge"), "id")
+                            .mapInPandas(bags, "id long, bag array<int>"))
 
     def linked(pairs: DataFrame) -> DataFrame:
         a, b = (contained.select(F.col("id").alias(x), F.col("bag").alias(f"bag_{x}")) for x in "ab")
