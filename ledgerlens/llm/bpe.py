@@ -20,7 +20,7 @@ import heapq
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -256,6 +256,10 @@ class BytePairCodec:
             self.learn(new)
         return [b"".join(map(self.known.__getitem__, words)) for words in parts]
 
+    def forget(self) -> None:
+        """Free the remembered words, which other work of the process has no use for."""
+        self.known, self.older = {}, {}
+
     def decode(self, ids: bytes) -> str:
         """The text of the ids; bytes that are not UTF-8 become replacement characters."""
         return b"".join(map(self.token_bytes.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
@@ -292,25 +296,20 @@ def read_vocabulary(folder: str | None = None, name: str = VOCABULARY_FILE) -> s
         return f.read()
 
 
-class Tokenizer:
-    """Encoding and decoding of DataFrame columns with one vocabulary."""
-
-    def __init__(self, spark: SparkSession, definition: str | None = None):
-        shared = spark.sparkContext.broadcast(definition or read_vocabulary())
+def codec_udf(spark: SparkSession, definition: str | None, result: T.DataType, work: Callable):
+    """A column function that applies ``work(codec, values)`` to batches of a column."""
+    shared = spark.sparkContext.broadcast(definition or read_vocabulary())
 
-        @F.pandas_udf(T.BinaryType())
-        def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            codec = _codec(shared.value)
-            for texts in batches:
-                yield pd.Series([ids for part in _slices(texts) for ids in codec.encode(part)], dtype=object)
+    def apply(batches):
+        codec = _codec(shared.value)
+        for values in batches:
+            yield work(codec, values)
+        codec.forget()
 
-        @F.pandas_udf(T.StringType())
-        def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            codec = _codec(shared.value)
-            for ids in batches:
-                yield pd.Series([codec.decode(i or b"") for i in ids], dtype=object)
-
-        self.encode, self.decode = encode, decode
+    # Spark reads from these hints that the function takes and gives whole batches.
+    given = pd.DataFrame if isinstance(result, T.StructType) else pd.Series
+    apply.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[given]}
+    return F.pandas_udf(apply, result)
 
 
 def n_tokens(ids: Column) -> Column:
@@ -318,6 +317,19 @@ def n_tokens(ids: Column) -> Column:
     return (F.octet_length(ids) / 4).cast("long")
 
 
+def encode_batch(codec: BytePairCodec, texts: pd.Series) -> pd.Series:
+    return pd.Series([ids for part in _slices(texts) for ids in codec.encode(part)], dtype=object)
+
+
+def decode_batch(codec: BytePairCodec, ids: pd.Series) -> pd.Series:
+    return pd.Series([codec.decode(i or b"") for i in ids], dtype=object)
+
+
+def round_trip_batch(codec: BytePairCodec, texts: pd.Series) -> pd.DataFrame:
+    ids = encode_batch(codec, texts)
+    return pd.DataFrame({"token_ids": ids, "decoded": decode_batch(codec, ids)})
+
+
 def tokenize(docs: DataFrame, text_col: str = "text", out_col: str = "token_ids",
              definition: str | None = None) -> DataFrame:
     """``docs`` with the token ids of a text column (binary, four bytes a token, little-endian).
@@ -325,11 +337,23 @@ def tokenize(docs: DataFrame, text_col: str = "text", out_col: str = "token_ids"
     A null or empty text gets an empty value. A column that is already called
     ``out_col`` is replaced; all others stay.
     """
-    return docs.withColumn(out_col, Tokenizer(docs.sparkSession, definition).encode(F.col(text_col)))
+    encode = codec_udf(docs.sparkSession, definition, T.BinaryType(), encode_batch)
+    return docs.withColumn(out_col, encode(F.col(text_col)))
+
+
+def detokenize(docs: DataFrame, ids_col: str = "token_ids", out_col: str = "text",
+               definition: str | None = None) -> DataFrame:
+    """``docs`` with the text of a column of token ids; null ids give an empty text."""
+    decode = codec_udf(docs.sparkSession, definition, T.StringType(), decode_batch)
+    return docs.withColumn(out_col, decode(F.col(ids_col)))
 
 
 def round_trip(docs: DataFrame, text_col: str = "text", definition: str | None = None) -> DataFrame:
-    """``docs`` with ``token_ids`` of a text column and ``decoded``, the text made from those ids alone."""
-    codec = Tokenizer(docs.sparkSession, definition)
-    return (docs.withColumn("token_ids", codec.encode(F.col(text_col)))
-            .withColumn("decoded", codec.decode(F.col("token_ids"))))
+    """``docs`` with ``token_ids`` of a text column and ``decoded``, the text made from those ids alone.
+
+    Both come from one pass, so that each task needs a single Python worker.
+    """
+    both = T.StructType([T.StructField("token_ids", T.BinaryType()), T.StructField("decoded", T.StringType())])
+    code = codec_udf(docs.sparkSession, definition, both, round_trip_batch)
+    return (docs.withColumn("__code", code(F.col(text_col)))
+            .withColumns({"token_ids": F.col("__code.token_ids"), "decoded": F.col("__code.decoded")}).drop("__code"))

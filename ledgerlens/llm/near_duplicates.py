@@ -44,7 +44,7 @@ SIMILARITY = 0.8
 BANDS, BAND_REGISTERS = 24, 5
 REGISTERS = BANDS * BAND_REGISTERS
 # Word runs whose processes are drawn together.
-SLICE_RUNS = 400_000
+SLICE_RUNS = 150_000
 
 
 def word_runs(words: np.ndarray) -> np.ndarray:

@@ -65,7 +65,7 @@ class Rows(dict):
         self.words = words
 
     def __missing__(self, token: str) -> int:
-        if len(self) > 300_000:
+        if len(self) > 150_000:
             self.clear()
             self.update((w, i) for i, w in enumerate(self.words))
         self[token] = row = self[shape(token)]
@@ -150,7 +150,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, usable: Column,
             for text in batch["text"]:
                 seen.update(set(TOKEN.findall(text)))
         often = seen.most_common(20 * VOCABULARY_SIZE)
-        yield pd.DataFrame({"word": [w for w, _ in often], "docs": [n for _, n in often]})
+        if often:
+            yield pd.DataFrame({"word": [w for w, _ in often], "docs": [n for _, n in often]})
 
     counts = sample.mapInPandas(count_words, "word string, docs long").groupBy("word").agg(F.sum("docs").alias("docs"))
     frequent = counts.where("docs > 2").orderBy(F.desc("docs"), "word").limit(VOCABULARY_SIZE)

@@ -9,7 +9,7 @@ import numpy as np
 
 NOT_WORD = re.compile(r"[\W_]+")
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 150_000
 
 
 def mix(x: np.ndarray) -> np.ndarray:
