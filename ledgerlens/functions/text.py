@@ -1,13 +1,9 @@
 """Normalising free-text names (provinces, areas, managers).
 
-Names arrive in decomposed Unicode, upper case or padded. Matching compares
-them after stripping surrounding whitespace under the ICU ``UNICODE_CI``
-collation, which treats canonically equivalent forms (NFC and NFD) and case
-variants as equal while keeping accents distinct; the comparison runs inside
-the JVM and joins on it are hash joins on the collation key.
-
-Where a normalised name must be *output* (a manager's name), it is NFC-folded
-by a vectorised pandas UDF applied to the few distinct names concerned.
+Names arrive in decomposed Unicode, upper case or padded. Two names are equal when
+they are so after NFC normalisation, stripping and case folding. The few distinct
+spellings are folded once by a vectorised pandas UDF; rows are then joined on the
+name as typed, so the large tables stay within the JVM.
 """
 
 from __future__ import annotations
@@ -19,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .materialize import materialize
+
 
 def fold_name(value: str | None) -> str | None:
     """NFC-normalise, strip and case-fold one name."""
@@ -45,22 +43,17 @@ def tidy_name_udf(values: pd.Series) -> pd.Series:
     return values.map(tidy_name, na_action="ignore")
 
 
-def strip_spaces(col: Column) -> Column:
-    """Remove leading and trailing Unicode whitespace."""
-    return F.regexp_replace(col, r"(?U)^\s+|\s+$", "")
-
-
-def name_key(col: Column) -> Column:
-    """Comparison key of a typed name: stripped, compared case- and form-insensitively."""
-    return F.collate(strip_spaces(col), "UNICODE_CI")
-
-
 def email_key(col: Column) -> Column:
     """Emails compare trimmed and lower-cased."""
     return F.lower(F.trim(col))
 
 
-def folded_lookup(raw_names: DataFrame, raw_col: str, out_col: str = "name_key") -> DataFrame:
-    """Distinct raw spellings with their folded key: (raw_col, out_col)."""
-    distinct = raw_names.select(raw_col).where(F.col(raw_col).isNotNull()).distinct()
-    return distinct.select(raw_col, fold_name_udf(F.col(raw_col)).alias(out_col))
+def name_lookup(typed: DataFrame, typed_col: str, names: DataFrame, name_col: str, id_col: str) -> DataFrame:
+    """(``typed_col``, ``id_col``) for every distinct typed spelling that equals one of ``names``.
+
+    A name that several ids share resolves to the smallest id.
+    """
+    spellings = typed.select(typed_col).where(F.col(typed_col).isNotNull()).distinct()
+    known = names.groupBy(fold_name_udf(F.col(name_col)).alias("_folded")).agg(F.min(id_col).alias(id_col))
+    return materialize(spellings.withColumn("_folded", fold_name_udf(F.col(typed_col))).join(known, "_folded")
+                       .select(typed_col, id_col))

@@ -17,17 +17,12 @@ from ..functions.numeric import as_money
 from ..sources.ledger import distinct_lines
 from ..sources.tables import Inputs
 
-# A rules table is configuration; one far larger than this is a loading error.
-MAX_RULES = 50_000
-
 
 def load_rules(rules: DataFrame) -> list[tuple[int, int, str, str]]:
     """The rules as (rule_order, metric_id, match_kind, pattern), lowest order first."""
     rows = (rules.select("rule_order", "metric_id",
                          F.lower(F.trim("match_kind")).alias("match_kind"), "account_pattern")
-            .distinct().limit(MAX_RULES + 1).collect())
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"account rules table has more than {MAX_RULES} rules")
+            .distinct().collect())
     return sorted((int(r.rule_order), int(r.metric_id), r.match_kind, r.account_pattern)
                   for r in rows)
 

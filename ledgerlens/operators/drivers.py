@@ -13,15 +13,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.periods import ytd_join
+from .loan_totals import zero
 
-# Mean-share drivers: driver -> column of the monthly table holding its total.
+# Loan drivers that share means: driver -> columns of the monthly table with its total
+# and with the number of rows behind it.
 MEAN_DRIVERS = {
-    "D1": "bucket1_balance",
-    "D2": "bucket2_balance",
-    "D3": "new_customers",
-    "D4": "overdue_balance",
-    "D5": "balance",
-    "D6": "managers",
+    "D1": ("bucket1_balance", "bucket1_loans"),
+    "D2": ("bucket2_balance", "bucket2_loans"),
+    "D3": ("new_customers", "loans"),
+    "D4": ("overdue_balance", "overdue_loans"),
+    "D5": ("balance", "loans"),
 }
 
 
@@ -32,10 +33,13 @@ def monthly_headcount(kpis: DataFrame) -> DataFrame:
 
 def driver_shares(loan_totals: DataFrame, headcount: DataFrame, months: DataFrame) -> DataFrame:
     """(p, area_id, driver, share) for every report month p of ``months``."""
+    # a month whose qualifying rows hold only NULLs counts as 0; one without such rows doesn't count
     loan_long = loan_totals.select(
         F.col("kpi_month").alias("month"), "area_id",
-        F.inline(F.array(*[F.struct(F.lit(d).alias("driver"), F.col(c).cast("decimal(38,0)").alias("x"))
-                           for d, c in MEAN_DRIVERS.items() if d != "D6"])))
+        F.inline(F.array(*[
+            F.struct(F.lit(d).alias("driver"),
+                     F.when(F.col(rows) > 0, F.coalesce(F.col(total).cast("decimal(38,0)"), zero())).alias("x"))
+            for d, (total, rows) in MEAN_DRIVERS.items()])))
     head_long = headcount.select(F.col("year_month").alias("month"), "area_id",
                                  F.lit("D6").alias("driver"), F.col("managers").cast("decimal(38,0)").alias("x"))
     monthly = loan_long.unionByName(head_long)

@@ -111,7 +111,11 @@ def write_off_propensity(loans: DataFrame, train_until: int = 202306, cutoff: in
 
 
 def manager_clusters(averages: DataFrame, scores: DataFrame, k: int = 3, seed: int = 7) -> DataFrame:
-    """K-means peer clusters of managers by their log-scaled averages and scores."""
+    """K-means peer clusters of managers by their averages and scores.
+
+    A manager's missing KPIs count as the mean over all managers. Clusters are numbered
+    from the highest to the lowest mean loan score.
+    """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
@@ -121,13 +125,20 @@ def manager_clusters(averages: DataFrame, scores: DataFrame, k: int = 3, seed: i
     wide = (both.groupBy("p", "sales_email")
             .agg(*[F.max(F.when(F.col("metric_id") == m, F.col("value"))).alias(n) for m, n in metrics.items()]))
     feature_cols = [n for n in metrics.values()]
-    complete = wide.na.drop(subset=feature_cols)
-    vec = VectorAssembler(inputCols=feature_cols, outputCol="raw")
+    means = wide.agg(*[F.coalesce(F.avg(c), F.lit(0.0)).alias(c) for c in feature_cols]).first().asDict()
+    filled = [f"_{c}" for c in feature_cols]
+    complete = (wide.withColumns({f"_{c}": F.coalesce(c, F.lit(means[c])) for c in feature_cols})
+                .orderBy("p", "sales_email"))
+    vec = VectorAssembler(inputCols=filled, outputCol="raw")
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     data = vec.transform(complete)
     data = scaled.fit(data).transform(data)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(data)
-    out = model.transform(data).drop("raw", "features")
+    found = model.transform(data).drop("raw", "features", *filled)
+    numbers = (found.groupBy("cluster").agg(F.avg("ltn_score").alias("_mean"))
+               .select("cluster", (F.row_number().over(Window.orderBy(F.desc_nulls_last("_mean"), "cluster")) - 1)
+                       .alias("_number")))
+    out = found.join(numbers, "cluster").withColumn("cluster", F.col("_number")).drop("_number")
     sizes = out.groupBy("p", "cluster").agg(F.count(F.lit(1)).alias("cluster_size"),
                                             F.avg("ltn_score").alias("cluster_mean_ltn_score"))
     return (out.join(sizes, ["p", "cluster"])

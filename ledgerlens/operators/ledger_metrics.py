@@ -68,7 +68,7 @@ def direct_amounts(ledger_totals: DataFrame, months: DataFrame) -> DataFrame:
 
 def area_direct_amounts(inputs: Inputs, p: int) -> DataFrame:
     months = report_months(inputs.spark, [p])
-    return (direct_amounts(ledger_month_totals(inputs), months)
+    return (direct_amounts(ledger_month_totals(inputs, (p - p % 100 + 1, p)), months)
             .select("area_id", F.col("metric_id").cast("long"), "value", F.col("p").alias("yearmonth")))
 
 

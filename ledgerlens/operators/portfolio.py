@@ -72,17 +72,17 @@ def approx_distinct_applications(snapshots: DataFrame, lg_config_k: int = 14) ->
 
 
 def roll_pairs(loans: DataFrame) -> DataFrame:
-    """Month-to-next-month pairs of an application's current rows."""
-    cur = (loans.where(F.col("write_off_month").isNull() | (F.col("write_off_month") > F.col("kpi_month")))
-           .select("application_id", "area_id", F.col("kpi_month"),
-                   bucket().cast("int").alias("from_bucket"), "outstanding_principal",
-                   add_months_key(F.col("kpi_month"), 1).alias("next_month")))
-    nxt = loans.select("application_id", F.col("kpi_month").alias("next_month"),
-                       F.col("write_off_month").alias("next_wo"), bucket().alias("next_bucket"))
-    pairs = cur.join(nxt, ["application_id", "next_month"], "inner")
-    to_state = (F.when(F.col("next_wo").isNotNull() & (F.col("next_wo") <= F.col("next_month")), F.lit("WO"))
+    """Month-to-next-month pairs of an application's current rows, from one pass over its history."""
+    history = Window.partitionBy("application_id").orderBy("kpi_month")
+    rows = loans.select(
+        "application_id", "area_id", "kpi_month", "write_off_month", "outstanding_principal",
+        bucket().cast("int").alias("from_bucket"), F.lead("kpi_month").over(history).alias("next_month"),
+        F.lead("write_off_month").over(history).alias("next_wo"), F.lead(bucket()).over(history).alias("next_bucket"))
+    pairs = rows.where((F.col("write_off_month").isNull() | (F.col("write_off_month") > F.col("kpi_month")))
+                       & (F.col("next_month") == add_months_key(F.col("kpi_month"), 1)))
+    to_state = (F.when(F.col("next_wo") <= F.col("next_month"), F.lit("WO"))
                 .otherwise(F.col("next_bucket").cast("string")))
-    return pairs.withColumn("to_state", to_state)
+    return pairs.drop("write_off_month").withColumn("to_state", to_state)
 
 
 def bucket_roll_rates(loans: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.periods import month_key
+from .sinks import replace_partitions
 from .tables import Inputs
 
 LINE_KEY = ["source_file", "line_no"]
@@ -44,11 +45,4 @@ def ingest_ledger_feed(inputs: Inputs) -> DataFrame:
 
 def write_ledger_fact(inputs: Inputs, fact_dir: str) -> None:
     """Write the ledger fact partitioned by transaction_month, replacing partitions."""
-    spark = inputs.spark
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (ingest_ledger_feed(inputs).repartition("transaction_month").write.mode("overwrite")
-         .partitionBy("transaction_month").parquet(fact_dir))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    replace_partitions(ingest_ledger_feed(inputs), fact_dir, "transaction_month")

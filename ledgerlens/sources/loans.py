@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.joins import sized
-from ..functions.text import name_key
+from ..functions.text import name_lookup
+from .sinks import replace_partitions
 from .tables import Inputs
 
 KEY = ["kpi_month", "application_id"]
@@ -40,20 +40,13 @@ def pos_areas(inputs: Inputs) -> DataFrame:
     return inputs.small("pos_outlets").select("pos_code", "area_id")
 
 
-def province_lookup(inputs: Inputs) -> DataFrame:
-    """(name_key, city_id): typed province names resolve by folded name.
+def add_city(loans: DataFrame, inputs: Inputs, typed: DataFrame | None = None) -> DataFrame:
+    """Add city_id from the typed province name; NULL when no province matches.
 
-    A folded name shared by two provinces resolves to the smallest city_id.
+    ``typed`` is a table to read the distinct spellings from, by default the raw snapshots.
     """
-    return (inputs.provinces.groupBy(name_key(F.col("pos_city")).alias("_city_key"))
-            .agg(F.min("city_id").alias("city_id")))
-
-
-def add_city(loans: DataFrame, inputs: Inputs) -> DataFrame:
-    """Add city_id from the typed province name; NULL when no province matches."""
-    lookup = sized(province_lookup(inputs))
-    return (loans.join(lookup, name_key(F.col("pos_city")) == F.col("_city_key"), "left")
-            .drop("_city_key"))
+    typed = inputs.loan_snapshots if typed is None else typed
+    return loans.join(name_lookup(typed, "pos_city", inputs.provinces, "pos_city", "city_id"), "pos_city", "left")
 
 
 def current_loans(inputs: Inputs, with_city: bool = False,
@@ -92,12 +85,5 @@ def write_loan_fact(inputs: Inputs, fact_dir: str, quarantine_dir: str) -> None:
     Partitions are replaced, not appended, so reloading the same files or
     resuming after a stop gives the same fact.
     """
-    spark = inputs.spark
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (ingest_loan_feed(inputs).repartition("kpi_month").write.mode("overwrite")
-         .partitionBy("kpi_month").parquet(fact_dir))
-        quarantined_loans(inputs).write.mode("overwrite").parquet(quarantine_dir)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    replace_partitions(ingest_loan_feed(inputs), fact_dir, "kpi_month")
+    quarantined_loans(inputs).write.mode("overwrite").parquet(quarantine_dir)

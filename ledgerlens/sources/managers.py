@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..functions.joins import sized
-from ..functions.text import email_key, name_key, tidy_name_udf
+from ..functions.text import email_key, name_lookup, tidy_name_udf
 from .tables import Inputs
 
 KPI_KEY = ["sales_email", "year_month", "metric_id"]
@@ -33,16 +33,10 @@ def sheet_cells(sheet: DataFrame) -> DataFrame:
             .withColumn("sales_email", email_key(F.col("email"))))
 
 
-def area_lookup(inputs: Inputs) -> DataFrame:
-    """(_area_key, area_id): sheet area names resolve to sales_areas ids by folded name."""
-    return (inputs.sales_areas.groupBy(name_key(F.col("area_name")).alias("_area_key"))
-            .agg(F.min("id").alias("area_id")))
-
-
 def with_area(rows: DataFrame, inputs: Inputs) -> DataFrame:
     """Add area_id from the sheet's area name; NULL when no area matches."""
-    lookup = sized(area_lookup(inputs))
-    return rows.join(lookup, name_key(F.col("area_name")) == F.col("_area_key"), "left").drop("_area_key")
+    areas = inputs.sales_areas.select("area_name", F.col("id").alias("area_id"))
+    return rows.join(name_lookup(inputs.manager_kpi_sheet, "area_name", areas, "area_name", "area_id"), "area_name", "left")
 
 
 def resolved_cells(inputs: Inputs) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,19 +20,19 @@ RUN_LOG_SCHEMA = T.StructType([
 ])
 
 
-def replace_periods(df: DataFrame, table_dir: str, period_col: str) -> None:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, asked through Spark so that shared and remote folders count."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
+def replace_partitions(df: DataFrame, table_dir: str, period_col: str) -> None:
     """Overwrite exactly the periods present in ``df``; other periods stay.
 
-    Uses dynamic partition overwrite, so a rerun of the same month replaces it
-    and never duplicates rows.
+    A large period is written by several tasks, as Spark splits what is rebalanced.
     """
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.repartition(period_col).write.mode("overwrite").partitionBy(period_col).parquet(table_dir)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (df.hint("rebalance", period_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(period_col).parquet(table_dir))
 
 
 def append_run_log(spark: SparkSession, log_dir: str, job: str, parameter: str,
@@ -45,12 +44,9 @@ def append_run_log(spark: SparkSession, log_dir: str, job: str, parameter: str,
 
 
 def read_run_log(spark: SparkSession, log_dir: str) -> DataFrame:
-    if not os.path.exists(log_dir) and "://" not in log_dir:
-        return spark.createDataFrame([], RUN_LOG_SCHEMA)
-    try:
-        return spark.read.schema(RUN_LOG_SCHEMA).parquet(log_dir)
-    except Exception:  # an empty or missing log folder reads as no runs
+    if not path_exists(spark, log_dir):
         return spark.createDataFrame([], RUN_LOG_SCHEMA)
+    return spark.read.schema(RUN_LOG_SCHEMA).parquet(log_dir)
 
 
 def successful_parameters(spark: SparkSession, log_dir: str, job: str) -> set[str]:
@@ -58,7 +54,3 @@ def successful_parameters(spark: SparkSession, log_dir: str, job: str) -> set[st
     rows = (read_run_log(spark, log_dir).where((F.col("job") == job) & F.col("is_successful"))
             .select("parameter").distinct().collect())
     return {r.parameter for r in rows}
-
-
-def read_table_months(spark: SparkSession, table_dir: str, period_col: str, months: list[int]) -> DataFrame:
-    return spark.read.parquet(table_dir).where(F.col(period_col).isin(months))

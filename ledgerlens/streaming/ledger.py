@@ -1,75 +1,87 @@
 """Streaming ledger jobs: running YTD totals and late-posting alerts.
 
-Ledger files are read as a stream. Repeated deliveries of a line are dropped
-with a watermark on ``loaded_at``: copies of a line are identical, so they
-share ``loaded_at``, and the dedup state of a line is released once the
-watermark passes it (``lateness`` bounds how far out of ``loaded_at`` order
-files may arrive). Progress and state are checkpointed, so a restart neither
-loses nor double-counts lines.
+Ledger files are read as a stream, and any file may arrive late. The keys of all
+lines seen so far are kept in a table partitioned by posting month. Each batch is
+compared with the keys of its own months only, its new lines are counted or checked,
+and their keys are added. Every batch writes to folders of its own, which a replay
+after a restart overwrites, so no line is lost or counted twice.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.periods import month_key
 from ..operators.accounts import load_rules, metric_of
 from ..operators.ledger_metrics import area_char
 from ..operators.quality import late_postings
 from ..sources.ledger import LINE_KEY
+from ..sources.sinks import path_exists
 from ..sources.tables import SCHEMAS, Inputs
 
-
-def _ledger_stream(spark: SparkSession, source_dir: str, files_per_batch: int, lateness: str) -> DataFrame:
-    raw = (spark.readStream.schema(SCHEMAS["ledger_entries"])
-           .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
-    return raw.withWatermark("loaded_at", lateness).dropDuplicates(LINE_KEY + ["loaded_at"])
+SEEN_SCHEMA = "source_file string, line_no bigint, batch bigint, month bigint"
+TOTALS_SCHEMA = "year int, area_id string, metric_id bigint, amount decimal(38,0), lines bigint, batch bigint"
+
+
+def _each_new_line(spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int, result: str,
+                   work: Callable[[DataFrame], DataFrame]) -> None:
+    """Write ``work(new lines)`` of every batch below the folder ``result``; stop when caught up."""
+    seen_dir = os.path.join(work_dir, "seen")
+
+    def consume(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        lines = batch.dropDuplicates(LINE_KEY).withColumn("month", month_key(F.col("transaction_date"))).persist()
+        months = [r["month"] for r in lines.select("month").distinct().collect()]
+        new = lines
+        if path_exists(session, seen_dir):
+            seen = (session.read.schema(SEEN_SCHEMA).parquet(seen_dir)
+                    .where(F.col("month").isin(months) & (F.col("batch") < batch_id)))
+            new = lines.join(seen, LINE_KEY, "left_anti")
+        work(new).write.mode("overwrite").parquet(os.path.join(work_dir, result, f"batch={batch_id}"))
+        (new.select(*LINE_KEY, "month").write.mode("overwrite").partitionBy("month")
+         .parquet(os.path.join(seen_dir, f"batch={batch_id}")))
+        lines.unpersist()
+
+    stream = (spark.readStream.schema(SCHEMAS["ledger_entries"])
+              .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
+    query = (stream.writeStream.foreachBatch(consume)
+             .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
 
 
-def run_ytd_totals_stream(inputs: Inputs, source_dir: str, work_dir: str, files_per_batch: int = 8,
-                          lateness: str = "35 days") -> None:
+def run_ytd_totals_stream(inputs: Inputs, source_dir: str, work_dir: str, files_per_batch: int = 8) -> None:
     """Maintain (year, area, metric) YTD totals of kept ledger lines; stop when caught up."""
-    spark = inputs.spark
     rules = load_rules(inputs.account_rules)
     ids = [r.area_id for r in inputs.area_ids.collect()]
-    lines = _ledger_stream(spark, source_dir, files_per_batch, lateness)
-    kept = (lines.select(F.year("transaction_date").alias("year"), area_char().alias("area_id"),
-                         metric_of(F.col("account_code"), rules).cast("long").alias("metric_id"),
-                         F.col("amount").cast("decimal(38,0)").alias("amount"))
-            .where(F.col("metric_id").isNotNull() & F.col("area_id").isin(ids)))
-    totals = kept.groupBy("year", "area_id", "metric_id").agg(
-        F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("lines"))
-    out_dir = os.path.join(work_dir, "totals")
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_dir)
-
-    query = (totals.writeStream.outputMode("complete").foreachBatch(publish)
-             .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+
+    def totals(lines: DataFrame) -> DataFrame:
+        kept = (lines.select(F.year("transaction_date").alias("year"), area_char().alias("area_id"),
+                             metric_of(F.col("account_code"), rules).cast("long").alias("metric_id"),
+                             F.col("amount").cast("decimal(38,0)").alias("amount"))
+                .where(F.col("metric_id").isNotNull() & F.col("area_id").isin(ids)))
+        return kept.groupBy("year", "area_id", "metric_id").agg(
+            F.sum("amount").cast("decimal(38,0)").alias("amount"), F.count(F.lit(1)).alias("lines"))
+
+    _each_new_line(inputs.spark, source_dir, work_dir, files_per_batch, "totals", totals)
 
 
 def streamed_ytd_totals(spark: SparkSession, work_dir: str) -> DataFrame:
-    totals = spark.read.parquet(os.path.join(work_dir, "totals"))
-    return totals.select(F.col("year").cast("int"), "area_id", "metric_id",
-                         (F.col("amount").cast("double") / F.lit(1_000_000.0)).alias("value"),
-                         F.col("lines").cast("long"))
+    """The totals as they stand, added up over the batches."""
+    totals = spark.read.schema(TOTALS_SCHEMA).parquet(os.path.join(work_dir, "totals"))
+    return totals.groupBy("year", "area_id", "metric_id").agg(
+        (F.sum("amount").cast("double") / F.lit(1_000_000.0)).alias("value"), F.sum("lines").alias("lines"))
 
 
 def run_late_postings_stream(spark: SparkSession, source_dir: str, work_dir: str, grace_days: int = 7,
-                             files_per_batch: int = 8, lateness: str = "35 days") -> None:
+                             files_per_batch: int = 8) -> None:
     """Append one alert per distinct ledger line posted after its month closed."""
-    lines = _ledger_stream(spark, source_dir, files_per_batch, lateness)
-    alerts = late_postings(lines, grace_days)
-    query = (alerts.writeStream.format("parquet").outputMode("append")
-             .option("path", os.path.join(work_dir, "alerts"))
-             .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    _each_new_line(spark, source_dir, work_dir, files_per_batch, "alerts", lambda lines: late_postings(lines, grace_days))
 
 
 def streamed_late_postings(spark: SparkSession, work_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(work_dir, "alerts"))
+    return spark.read.parquet(os.path.join(work_dir, "alerts")).drop("batch")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.loans import FACT_COLUMNS, add_city, latest_versions
+from ..sources.sinks import path_exists, replace_partitions
 from ..sources.tables import SCHEMAS, Inputs
 
 
@@ -28,22 +29,13 @@ def _merge_batch(state_dir: str, staging_dir: str):
         if not months:
             return
         merged = latest
-        if os.path.exists(state_dir) or "://" in state_dir:
-            try:
-                existing = (spark.read.schema(SCHEMAS["loan_snapshots"]).parquet(state_dir)
-                            .where(F.col("kpi_month").isin(months)))
-                merged = latest_versions(existing.unionByName(latest))
-            except Exception:  # no state written yet
-                merged = latest
+        if path_exists(spark, state_dir):
+            existing = (spark.read.schema(SCHEMAS["loan_snapshots"]).parquet(state_dir)
+                        .where(F.col("kpi_month").isin(months)))
+            merged = latest_versions(existing.unionByName(latest))
         stage = os.path.join(staging_dir, f"batch={batch_id}")
         merged.write.mode("overwrite").parquet(stage)
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            (spark.read.parquet(stage).repartition("kpi_month").write.mode("overwrite")
-             .partitionBy("kpi_month").parquet(state_dir))
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        replace_partitions(spark.read.parquet(stage), state_dir, "kpi_month")
     return merge
 
 
@@ -68,7 +60,7 @@ def streamed_loan_fact(inputs: Inputs, work_dir: str) -> DataFrame:
     state = inputs.spark.read.schema(SCHEMAS["loan_snapshots"]).parquet(os.path.join(work_dir, "state"))
     pos = inputs.small("pos_outlets").select("pos_code", "area_id")
     loans = state.join(pos, F.col("pos_cde") == F.col("pos_code"), "inner")
-    return add_city(loans, inputs).select(*FACT_COLUMNS)
+    return add_city(loans, inputs, state).select(*FACT_COLUMNS)
 
 
 def streamed_quarantine(inputs: Inputs, work_dir: str) -> DataFrame:

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens import config, jobs
+from ledgerlens.plans import publish
 from ledgerlens.plans.monthly import MonthlyReport
+from ledgerlens.plans.publish import Warehouse, published
 from ledgerlens.sources.tables import Inputs
 
 
@@ -85,7 +87,8 @@ def test_rerun_gives_same_tables_and_one_more_log_row(spark, small_dir, tmp_path
     first = sorted(map(tuple, jobs.build_monthly_report(spark, small_dir, **args).collect()), key=str)
     second = sorted(map(tuple, jobs.build_monthly_report(spark, small_dir, **args).collect()), key=str)
     assert first == second
-    assert spark.read.parquet(f"{wh}/area_metrics_monthly").count() == sum(1 for r in first if r[0] == "area")
+    areas = published(spark, Warehouse(wh), Warehouse(wh).area_metrics, "yearmonth")
+    assert areas.count() == sum(1 for r in first if r[0] == "area")
     assert spark.read.parquet(f"{wh}/run_log").where("is_successful").count() == 2
 
 
@@ -96,3 +99,25 @@ def test_backfill_resumes_without_rebuilding(spark, small_dir, tmp_path):
     jobs.backfill_monthly_reports(spark, small_dir, 202304, 202306, warehouse_dir=wh)
     log = spark.read.parquet(f"{wh}/run_log").where("is_successful").collect()
     assert sorted(r.parameter for r in log) == ["2023-04-30", "2023-05-31", "2023-06-30"]
+
+
+def test_failure_between_the_tables_keeps_the_old_pair_and_empty_months_are_cleared(spark, small_dir, tmp_path, monkeypatch):
+    warehouse, inputs = Warehouse(str(tmp_path)), Inputs(spark, small_dir)
+    rows = "entity_kind string, entity_id string, sales_id long, metric_id long, value double, yearmonth long"
+
+    def publish_rows(made_up):
+        monkeypatch.setattr(MonthlyReport, "report_rows", lambda self: spark.createDataFrame(made_up, rows))
+        publish.publish_months(inputs, [202301], warehouse)
+
+    def visible():
+        return sorted((r.entity_id, r.value) for r in publish.published_rows(spark, warehouse, [202301]).collect())
+
+    publish_rows([("area", "B", None, 1, 1.0, 202301), ("manager", "a@x", 7, 33, 2.0, 202301)])
+    assert visible() == [("B", 1.0), ("a@x", 2.0)]
+    folder, warehouse.manager_metrics = warehouse.manager_metrics, "no-such-scheme://x"
+    with pytest.raises(Exception):
+        publish_rows([("area", "B", None, 1, 5.0, 202301), ("manager", "a@x", 7, 33, 6.0, 202301)])
+    warehouse.manager_metrics = folder
+    assert visible() == [("B", 1.0), ("a@x", 2.0)]
+    publish_rows([("area", "B", None, 1, 9.0, 202301)])
+    assert visible() == [("B", 9.0)]

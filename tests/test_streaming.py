@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+import pytest
+
 from ledgerlens.sources.tables import SCHEMAS, Inputs
 from ledgerlens.streaming.ledger import run_ytd_totals_stream, streamed_ytd_totals
 from ledgerlens.streaming.loans import run_loan_stream, streamed_loan_fact
@@ -55,3 +57,19 @@ def test_ledger_totals_stream_counts_each_line_once(spark, small_dir, tmp_path):
     rows = streamed_ytd_totals(spark, work).collect()
     assert [(r.year, r.area_id, r.metric_id, r.value, r.lines) for r in rows] == \
         [(2023, "B", exact.metric_id, 4.5, 3)]
+    # a file far older than everything seen still counts, once
+    old = dt.datetime(2021, 5, 1)
+    for folder in "cd":
+        _write(spark, [(d, account, None, "UNIT.01.B.POS", 2_000_000, "C", "gl_0", 1, old)], schema, f"{source}/{folder}")
+        run_ytd_totals_stream(inputs, f"{source}/*", work, files_per_batch=1)
+    assert [(r.value, r.lines) for r in streamed_ytd_totals(spark, work).collect()] == [(6.5, 4)]
+
+
+def test_unreadable_loan_state_stops_the_stream(spark, tmp_path):
+    t = dt.datetime(2023, 2, 3)
+    source, work = str(tmp_path / "in"), tmp_path / "work"
+    _write(spark, [(202301, "P", "x", 1, 100, None, None, 1, 1, "f1", t)], SCHEMAS["loan_snapshots"], f"{source}/a")
+    (work / "state" / "kpi_month=202301").mkdir(parents=True)
+    (work / "state" / "kpi_month=202301" / "part-0.parquet").write_text("not a table, made up for the test")
+    with pytest.raises(Exception):
+        run_loan_stream(spark, f"{source}/*", str(work))
