@@ -138,8 +138,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_i
     size = F.size("vector").alias("size")
     each = usable.select("vec_id", "vector", size, shard.alias("shard"))
     candidates = each.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    queries = usable.where("asks").select(F.col("vec_id").alias("query_id"), "vector", size, shard.alias("home"),
-                                          block.alias("block"))
+    queries = materialize(usable.where("asks").select(F.col("vec_id").alias("query_id"), "vector", size,
+                                                      shard.alias("home"), block.alias("block")))
 
     def search(asked: DataFrame) -> DataFrame:
         keys = ("shard", "block", "size")
