@@ -8,6 +8,7 @@ year-to-date windows always start in January of the report month's year.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,9 @@ from .operators.loan_totals import loan_month_area_totals, zero
 from .plans import reports
 from .plans.monthly import MonthlyReport
 from .plans.publish import default_warehouse, report_month_of, run_backfill, run_monthly_report
-from .sources import dims
+from .plans.refresh import refresh_warehouse as _refresh
+from .plans.restatements import report_restatements as _restatements
+from .sources import dims, workbook_files
 from .sources.ledger import ingest_ledger_feed as _ingest_ledger
 from .sources.loans import current_loans, ingest_loan_feed as _ingest_loans
 from .sources.managers import manager_dim, manager_kpis
@@ -193,6 +196,55 @@ def monthly_report_rows(spark: SparkSession, data_dir: str, months: list[int] |
     return MonthlyReport(_inputs(spark, data_dir), months or YEAR).report_rows()
 
 
+def refresh_warehouse(spark: SparkSession, data_dir: str, months: list[int] | None = None,
+                      warehouse_dir: str | None = None) -> DataFrame:
+    """Store all facts and dimensions, build the months from them, and make both reports from the published metrics."""
+    from .plans.publish import Warehouse
+    wh = Warehouse(warehouse_dir) if warehouse_dir else default_warehouse(spark)
+    return _refresh(_inputs(spark, data_dir), months or YEAR, wh)
+
+
+# -- delivered workbooks ----------------------------------------------------------------------
+def loan_feed_from_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loan snapshots from the delivered Excel workbooks."""
+    return workbook_files.loan_rows(workbook_files.read_workbooks(_inputs(spark, data_dir).workbook_files, "loan"))
+
+
+def ledger_feed_from_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger lines from the delivered Excel workbooks."""
+    return workbook_files.ledger_rows(workbook_files.read_workbooks(_inputs(spark, data_dir).workbook_files, "ledger"))
+
+
+def manager_kpis_from_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per manager, month and KPI of the delivered Excel workbooks."""
+    inputs = _inputs(spark, data_dir)
+    sheet = workbook_files.manager_rows(workbook_files.read_workbooks(inputs.workbook_files, "manager"))
+    return manager_kpis(Inputs(spark, data_dir, {"manager_kpi_sheet": sheet}))
+
+
+def workbook_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells and workbooks that could not be read, for their senders to correct."""
+    return workbook_files.rejected_cells(
+        workbook_files.read_workbooks(_inputs(spark, data_dir).workbook_files, *workbook_files.FEEDS))
+
+
+def close_month_from_workbooks(spark: SparkSession, data_dir: str, p: int = 202407,
+                               warehouse_dir: str | None = None) -> DataFrame:
+    """Add the delivered workbooks to the feeds, then build, publish and log month ``p``.
+
+    What could not be read is kept in the warehouse's ``workbook_rejects``, in a folder for each run.
+    """
+    from .plans.publish import Warehouse, month_parameter
+    wh = Warehouse(warehouse_dir) if warehouse_dir else default_warehouse(spark)
+    inputs = _inputs(spark, data_dir)
+    rows = workbook_files.read_workbooks(inputs.workbook_files, *workbook_files.FEEDS)
+    workbook_files.rejected_cells(rows).write.parquet(f"{wh.root}/workbook_rejects/{uuid.uuid4().hex}")
+    enlarged = inputs.enlarged(loan_snapshots=workbook_files.loan_rows(rows), ledger_entries=workbook_files.ledger_rows(rows),
+                               manager_kpi_sheet=workbook_files.manager_rows(rows))
+    last_day = dt.date.fromisoformat(month_parameter(p))
+    return run_monthly_report(enlarged, last_day, last_day + dt.timedelta(days=1), wh)
+
+
 # -- reports ----------------------------------------------------------------------------------
 def general_report(spark: SparkSession, data_dir: str, months: list[int] | None = None) -> DataFrame:
     """The pivoted profit-and-loss statement per line and month."""
@@ -297,6 +349,25 @@ def top_tier_streaks(spark: SparkSession, data_dir: str, months: list[int] | Non
     return reports.top_tier_streaks(ranking.where(F.col("year_month").isin(months)))
 
 
+def manager_alerts(spark: SparkSession, data_dir: str, months: list[int] | None = None) -> DataFrame:
+    """Managers whose leaderboard tier got worse since the month before."""
+    months = months or YEAR
+    _, ranking = _ranking(_inputs(spark, data_dir), months)
+    return reports.manager_alerts(ranking.where(F.col("year_month").isin(months)))
+
+
+def profit_change_causes(spark: SparkSession, data_dir: str, p: int = 202405, base: int | None = None) -> DataFrame:
+    """Change of each area's allocated metrics since ``base`` (a year earlier), split by cause."""
+    base = base or p - 100
+    return reports.profit_change_causes(MonthlyReport(_inputs(spark, data_dir), [base, p]), p, base)
+
+
+def report_restatements(spark: SparkSession, data_dir: str, months: list[int] | None = None,
+                        grace_days: int = 7) -> DataFrame:
+    """Area figures as first reportable at each month's close, beside today's."""
+    return _restatements(_inputs(spark, data_dir), months or YEAR, grace_days)
+
+
 # -- portfolio ----------------------------------------------------------------------------------
 def pos_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balance, bad debt, NPL share and new customers per POS and month."""

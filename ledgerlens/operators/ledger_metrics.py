@@ -29,12 +29,12 @@ def area_char(code_col: str = "analysis_code"):
     return F.when(F.length(c) >= AREA_POS, F.substring(c, AREA_POS, 1))
 
 
-def report_lines(inputs: Inputs, months: tuple[int, int] | None = None) -> DataFrame:
+def report_lines(inputs: Inputs, months: tuple[int, int] | None = None, also: tuple[str, ...] = ()) -> DataFrame:
     """Distinct kept ledger lines: (source_file, line_no, transaction_date,
     transaction_month, account_code, area_id, metric_id, amount).
 
     ``months`` (first, last) keeps lines dated in those months, as a date
-    range the Parquet scan can use.
+    range the Parquet scan can use. ``also`` names further ledger columns to keep.
     """
     rules = load_rules(inputs.account_rules)
     ledger = inputs.ledger_entries
@@ -44,7 +44,7 @@ def report_lines(inputs: Inputs, months: tuple[int, int] | None = None) -> DataF
         after = dt.date(last // 100, last % 100, 1)
         ledger = ledger.where((F.col("transaction_date") >= F.lit(first)) & (F.col("transaction_date") < F.lit(after)))
     ledger = ledger.select(
-        "source_file", "line_no", "transaction_date", "account_code", "amount",
+        "source_file", "line_no", "transaction_date", "account_code", "amount", *also,
         area_char().alias("area_id"), metric_of(F.col("account_code"), rules).alias("metric_id"))
     kept = (ledger.where(F.col("metric_id").isNotNull())
             .join(inputs.area_ids, "area_id", "left_semi"))

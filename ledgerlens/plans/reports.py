@@ -231,3 +231,42 @@ def top_tier_streaks(ranking: DataFrame) -> DataFrame:
                     F.coalesce(-F.col("best.neg"), F.lit(0)).cast("long").alias("longest_streak"),
                     F.col("best.start").cast("long").alias("streak_start"),
                     F.col("best.end").cast("long").alias("streak_end")))
+
+
+def manager_alerts(ranking: DataFrame) -> DataFrame:
+    """Managers whose tier got worse since the calendar month before; their worst row of a month counts."""
+    tiers = F.array(*[F.lit(t) for t in ("good", "mid", "bad")])
+    monthly = (ranking.groupBy("sales_email", "year_month")
+               .agg(F.max(F.array_position(tiers, F.col("performance_tier"))).alias("tier"), F.max("rank_final").alias("rank_final"))
+               .withColumn("idx", month_index(F.col("year_month"))))
+    before = monthly.select("sales_email", (F.col("idx") + 1).alias("idx"), F.col("tier").alias("previous"),
+                            F.col("rank_final").alias("previous_rank"))
+    return (monthly.join(before, ["sales_email", "idx"]).where(F.col("tier") > F.col("previous"))
+            .select("year_month", "sales_email", F.element_at(tiers, F.col("previous").cast("int")).alias("previous_tier"),
+                    F.element_at(tiers, F.col("tier").cast("int")).alias("performance_tier"), "previous_rank", "rank_final"))
+
+
+def profit_change_causes(report: MonthlyReport, p: int, base: int) -> DataFrame:
+    """Change of each allocated metric from ``base`` to ``p``, split by cause.
+
+    An area's value is its own ledger plus its share of the pool. The pool's change is
+    weighed with the old share and the share's change with the new pool, so the three
+    causes add up to the whole change.
+    """
+    drivers = F.create_map(*[F.lit(x) for pair in config.LEAF_DRIVER.items() for x in pair])
+    wanted = F.col("area_id").isin(config.NETWORK_AREAS) & F.col("metric_id").isin(list(config.LEAF_DRIVER))
+    cells = report.leaves.where(wanted).withColumn("driver", drivers[F.col("metric_id")])
+    own = report.direct.select("p", "area_id", "metric_id", F.col("value").alias("own"))
+    pool = (report.direct.where(F.col("area_id") == config.POOL_AREA)
+            .select("p", "metric_id", F.col("value").alias("pool")))
+    parts = (cells.join(own, ["p", "area_id", "metric_id"], "left").join(pool, ["p", "metric_id"], "left")
+             .join(report.shares, ["p", "area_id", "driver"], "left").na.fill(0.0, ["own", "pool", "share"]))
+
+    def at(month: int, name: str) -> Column:
+        return F.max(F.when(F.col("p") == month, F.col(name))).alias(f"{name}_{'new' if month == p else 'old'}")
+
+    both = parts.groupBy("area_id", "metric_id").agg(*[at(m, n) for n in ("value", "own", "pool", "share") for m in (base, p)])
+    return both.select("area_id", F.col("metric_id").cast("long"), F.col("value_old").alias("base_value"),
+                       F.col("value_new").alias("value"), (F.col("own_new") - F.col("own_old")).alias("own_change"),
+                       (F.col("share_old") * (F.col("pool_new") - F.col("pool_old"))).alias("pool_change"),
+                       ((F.col("share_new") - F.col("share_old")) * F.col("pool_new")).alias("share_change"))

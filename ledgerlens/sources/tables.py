@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 _TYPES = {
     "BIGINT": T.LongType(), "INT": T.IntegerType(), "STRING": T.StringType(),
     "DOUBLE": T.DoubleType(), "DATE": T.DateType(), "TIMESTAMP": T.TimestampType(),
-    "TIMESTAMP_NTZ": T.TimestampNTZType(), "BOOLEAN": T.BooleanType(),
+    "TIMESTAMP_NTZ": T.TimestampNTZType(), "BOOLEAN": T.BooleanType(), "BINARY": T.BinaryType(),
 }
 
 
@@ -48,6 +48,8 @@ SCHEMAS: dict[str, T.StructType] = {
         "is_metric BOOLEAN, created_at TIMESTAMP_NTZ, updated_at TIMESTAMP_NTZ"),
     "account_rules": _schema(
         "rule_order INT, metric_id INT, match_kind STRING, account_pattern STRING"),
+    "workbook_files": _schema(
+        "workbook_id BIGINT, feed STRING, file_name STRING, received_at TIMESTAMP, content BINARY"),
 }
 
 SHEET_KPI_NAMES = ["loan_to_new", "psdn", "app_approved", "app_in", "approval_rate"]
@@ -100,6 +102,12 @@ class Inputs:
     metric_catalog = property(lambda self: self.table("metric_catalog"))
     report_layout = property(lambda self: self.table("report_layout"))
     account_rules = property(lambda self: self.table("account_rules"))
+    workbook_files = property(lambda self: self.table("workbook_files"))
+
+    def enlarged(self, **rows: DataFrame) -> "Inputs":
+        """These tables, with ``rows`` added to the tables they are named for."""
+        return Inputs(self.spark, self.base_dir,
+                      self._frames | {name: self.table(name).unionByName(more) for name, more in rows.items()})
 
     def small(self, name: str) -> DataFrame:
         """A dimension table with a broadcast hint once its row count is proven small."""
