@@ -6,8 +6,8 @@ the month numbers 1-12 under each KPI. Every file is read whole (a workbook is
 small), split into cells, and each column position gets its flat name by
 carrying the last non-blank KPI name to the right within the file. Body cells
 are then pivoted into the fixed wide schema of the manager KPI sheet, so the
-rest of the pipeline reads exports and prepared tables alike. Cells are split
-on commas; exports must not quote commas inside values.
+rest of the pipeline reads exports and prepared tables alike. A comma inside a
+quoted cell does not split it.
 """
 
 from __future__ import annotations
@@ -19,6 +19,9 @@ from .tables import SCHEMAS
 
 SHEET_COLUMNS = [f.name for f in SCHEMAS["manager_kpi_sheet"].fields if f.name != "source_file"]
 
+# A comma with an even number of quotes after it, so outside any quoted cell.
+COMMA = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+
 
 def header_names(cells: DataFrame) -> DataFrame:
     """(file, col, name): flat column names from the two header rows of each file."""
@@ -38,7 +41,8 @@ def read_sheet_exports(spark: SparkSession, pattern: str) -> DataFrame:
     files = spark.read.text(pattern, wholetext=True).select(F.input_file_name().alias("file"), "value")
     lines = (files.select("file", F.posexplode(F.split("value", "\r?\n")).alias("line_no", "line"))
              .where(F.length(F.trim("line")) > 0))
-    cells = (lines.select("file", "line_no", F.posexplode(F.split("line", ",")).alias("col", "cell"))
+    cells = (lines.select("file", "line_no", F.posexplode(F.split("line", COMMA)).alias("col", "cell"))
+             .withColumn("cell", F.regexp_replace(F.regexp_replace(F.trim("cell"), '^"(.*)"$', "$1"), '""', '"'))
              .withColumn("cell", F.nullif(F.trim("cell"), F.lit(""))))
     named = (cells.where(F.col("line_no") >= 2)
              .join(header_names(cells), ["file", "col"], "inner")

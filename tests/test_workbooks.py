@@ -24,3 +24,10 @@ def test_two_row_headers_flatten_into_month_columns(spark, tmp_path):
     assert r.month_key == 202312 and r.email == "TEST.USER@example.com" and r.area_name == "Vùng A"
     assert r.psdn_m01 == 7.0 and r.app_in_m05 == 12.0 and r.approval_rate_m12 == 0.5
     assert r.loan_to_new_m01 is None and r.source_file == "kpi_asm_202312.csv"
+
+
+def test_quoted_commas_stay_in_their_cell(spark, tmp_path):
+    # made-up export
+    (tmp_path / "book.csv").write_text('month_key,area_name,sale_name,email,psdn,\n,,,,1,2\n202312,North,"An, ""Bo""",a@x.test,"5",6\n')
+    row = read_sheet_exports(spark, str(tmp_path / "*.csv")).first()
+    assert (row.sale_name, row.email, row.psdn_m01, row.psdn_m02) == ('An, "Bo"', "a@x.test", 5.0, 6.0)
