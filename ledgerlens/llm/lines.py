@@ -4,7 +4,9 @@ A line that a large part of a site's pages share is boilerplate there, however
 rare it is elsewhere. For each host, the pages that contain a line are divided by
 the host's pages, and lines above ``boilerplate_ratio`` are dropped from all pages
 of that host. Copies of one page say nothing about boilerplate and are left to
-document deduplication, so pages count as one when their longest lines are equal.
+document deduplication, so pages count as one when all their lines are equal. Pages
+that differ in any line count separately, however much text they share: a long notice
+on every page is found like a short one, and so are lines that many near copies share.
 
 Only 64-bit hashes of lines are shuffled, never the texts. Lines are compared
 without surrounding spaces; blank lines always stay. A null or empty text stays as
@@ -30,13 +32,10 @@ def boilerplate_lines(docs: DataFrame, boilerplate_ratio: float = BOILERPLATE_RA
                       host_col: str = "source", text_col: str = "text") -> DataFrame:
     """Per host, the keys of its boilerplate lines: (host, boilerplate)."""
     lines = F.filter(F.split(F.col(text_col), "\n"), lambda x: F.trim(x) != "")
-    longest = F.array_max(F.transform(lines, lambda x: F.struct(F.length(x).alias("n"), line_key(x).alias("key"))))
-    pages = (docs.select(F.col(host_col).alias("host"), longest["key"].alias("page"),
-                         F.array_distinct(F.transform(lines, line_key)).alias("keys"))
-             .where(F.size("keys") > 0))
+    pages = (docs.select(F.col(host_col).alias("host"), F.array_distinct(F.transform(lines, line_key)).alias("keys"))
+             .where(F.size("keys") > 0).distinct())
     # The page itself is counted under a null key, which gives the host's total in the same pass.
-    counted = (pages.select("host", "page", F.explode(F.concat("keys", F.array(F.lit(None).cast("long")))).alias("key"))
-               .groupBy("host", "key", "page").agg(F.lit(1).alias("one"))
+    counted = (pages.select("host", F.explode(F.concat("keys", F.array(F.lit(None).cast("long")))).alias("key"))
                .groupBy("host", "key").agg(F.count("*").alias("pages"))
                .where((F.col("pages") >= least_pages) | F.col("key").isNull()))
     counted = materialize(counted)

@@ -65,6 +65,13 @@ def test_boilerplate_goes_and_copies_stay(documents):
     assert lines.drop_boilerplate_lines(documents([])).count() == 0
 
 
+def test_a_long_notice_on_every_page_is_boilerplate(documents):
+    notice = "all rights reserved and no part of this site may be copied " * 10
+    docs = documents([(i, f"menu\nstory {i}\n{notice}\nfooter") for i in range(20)] + [(100 + i, f"page {i}") for i in range(20)])
+    got = {r["doc_id"]: r["text"] for r in lines.drop_boilerplate_lines(docs, 0.3).collect()}
+    assert got == {i: f"story {i}" for i in range(20)} | {100 + i: f"page {i}" for i in range(20)}
+
+
 def test_leaks_are_found_with_other_numbers_but_not_with_mixed_up_ones(spark, documents):
     question = "a train covers 120 km in 3 hours, how far does it go in 5 hours if after 3 hours it keeps its speed"
     items = spark.createDataFrame([(1, question), (2, None), (3, "too short"), (1, question)], "item_id long, text string")
