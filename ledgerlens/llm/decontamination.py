@@ -4,9 +4,14 @@ Texts become templates: numbers, names (capitalised words within a sentence) and
 units after numbers turn into placeholders of their type. Words all in capitals are not names. Runs of eight template
 words of every document are hash-joined with those of the benchmark items, so a
 question is found even when its numbers or names were changed. The values behind
-the placeholders must then agree: within one document and item, equal values must
+the placeholders must then agree: within one occurrence of the item, equal values must
 stand for equal values, and different ones for different ones. A document holds an
-item when it has at least half of the item's runs in this way.
+item when one occurrence has at least half of the item's runs in this way.
+
+Occurrences are told apart by how far each run has moved from its place in the item.
+If all runs that a document and an item share don't agree, they are split where these
+distances lie furthest apart, and each part again, until a part agrees or is too small.
+So a list of questions of one template is found, and so is an item with words put in.
 
 Before the join a filter of fixed size, built from the benchmark's runs, passes
 only the documents' runs that may be in it; it never loses one. Items shorter than
@@ -79,6 +84,29 @@ def runs_of(text: str, words: Words, sizes: list[int], keep=None) -> Iterator[tu
             yield int(found[at].view(np.int64)), int(at), values[inside][slots[inside]].astype(np.int64).tolist(), size
 
 
+def largest_share(matches: list[np.ndarray], runs: int, least_share: float) -> float:
+    """Share of an item's runs in its best occurrence whose values agree; 0 if none reaches ``least_share``.
+
+    A match is its distance from the run's place in the item, that place, the values of
+    the item and as many of the document.
+    """
+    best, open_ = 0.0, [sorted(matches, key=lambda m: m[0])]
+    while open_:
+        part = open_.pop()
+        share = len({m[1] for m in part}) / runs
+        if share < least_share or share <= best:
+            continue
+        pairs = {pair for m in part if len(m) > 2 for pair in zip(*m[2:].reshape(2, -1).tolist())}
+        if len(pairs) == len({known for known, _ in pairs}) == len({met for _, met in pairs}):
+            best = share
+            continue
+        gaps = np.diff([m[0] for m in part])
+        if gaps.any():
+            cuts = [0, *(np.flatnonzero(gaps == gaps.max()) + 1), len(part)]
+            open_ += [part[a:b] for a, b in zip(cuts, cuts[1:])]
+    return best
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE, id_col: str = "doc_id",
                text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Which documents hold which benchmark items: (``id_col``, ``item_col``, share of the item's runs found)."""
@@ -105,21 +133,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST
     def doc_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, known = Words(), np.unpackbits(shared.value).astype(bool)
         for batch in batches:
-            out = [(doc, found, values) for doc, text in zip(batch["doc"], batch["text"])
-                   for found, _, values, _ in runs_of(text, words, sizes,
-                                                      lambda h: known[h >> np.uint64(64 - FILTER_BITS)])]
-            yield pd.DataFrame(out, columns=["doc", "hash", "met"])
+            out = [(doc, found, at, values) for doc, text in zip(batch["doc"], batch["text"])
+                   for found, at, values, _ in runs_of(text, words, sizes,
+                                                       lambda h: known[h >> np.uint64(64 - FILTER_BITS)])]
+            yield pd.DataFrame(out, columns=["doc", "hash", "at", "met"])
 
     runs = (docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).where("text is not null")
-            .mapInPandas(doc_runs, "doc long, hash long, met array<long>"))
-    pairs = F.arrays_zip("known", "met")
-    agreed = (runs.join(items, "hash").groupBy("doc", "item")
-              .agg(F.count_distinct("place").alias("found"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")))
-    one_to_one = ((F.size("pairs") == F.size(F.array_distinct(F.col("pairs.known"))))
-                  & (F.size("pairs") == F.size(F.array_distinct(F.col("pairs.met")))))
+            .mapInPandas(doc_runs, "doc long, hash long, at int, met array<long>"))
+    match = F.concat(F.array((F.col("at") - F.col("place")).cast("long"), F.col("place").cast("long")), "known", "met")
     totals = items.groupBy("item").agg(F.count_distinct("place").alias("runs"))
-    return (agreed.where(one_to_one).join(totals, "item").withColumn("share", F.col("found") / F.col("runs"))
-            .where(F.col("share") >= least_share)
+    shared_runs = (runs.join(items, "hash").groupBy("doc", "item").agg(F.collect_list(match).alias("matches"))
+                   .join(totals, "item"))
+
+    def judged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            share = [largest_share(m, n, least_share) for m, n in zip(batch["matches"], batch["runs"])]
+            yield batch[["doc", "item"]].assign(share=share)
+
+    return (shared_runs.mapInPandas(judged, "doc long, item long, share double").where("share > 0")
             .select(F.col("doc").alias(id_col), F.col("item").alias(item_col), "share"))
 
 

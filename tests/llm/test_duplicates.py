@@ -82,3 +82,16 @@ def test_leaks_are_found_with_other_numbers_but_not_with_mixed_up_ones(spark, do
     assert {r["doc_id"] for r in decontamination.find_leaks(docs, items).collect()} == {1, 2}
     assert {r["doc_id"] for r in decontamination.drop_leaks(docs, items).collect()} == {3, 4, 5, 6, 7}
     assert decontamination.find_leaks(docs, items.limit(0)).count() == 0
+
+
+def test_each_occurrence_of_an_item_is_judged_by_itself(spark, documents):
+    question = "a train covers {} km in {} hours, how far does it go in {} hours if it keeps its speed"
+    twice = "first the shop sells {} red apples to a man and then the shop sells {} red apples to a man"
+    items = spark.createDataFrame([(1, question.format(120, 3, 5)), (2, twice.format(4, 9))], "item_id long, text string")
+    exact, other, mixed = question.format(120, 3, 5), question.format(90, 3, 7), question.format(80, 4, 4)
+    docs = documents([
+        (1, f"{exact}? {other}?"), (2, f"{other} and {exact}"), (3, f"{exact} " + "more words " * 50 + "a train covers 7 km in 3 hours, how far"),
+        (4, twice.format(4, 9)), (5, twice.format(6, 6)), (6, f"{mixed} {mixed}"),
+        (7, exact.replace("how far", "so tell me now how far") + " " + "more words " * 50 + other)])
+    assert {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(docs, items).collect()} == {
+        (1, 1), (2, 1), (3, 1), (4, 2), (7, 1)}
