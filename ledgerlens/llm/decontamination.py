@@ -13,6 +13,9 @@ If all runs that a document and an item share don't agree, they are split where
 distances lie furthest apart, and each part again, until a part agrees or is too small.
 So a list of questions of one template is found, and so is an item with words put in.
 
+Runs of which half or more are placeholders say too little as templates and are
+compared word by word. So is an item's first run, as its first word may be a name.
+
 Before the join a filter of fixed size, built from the benchmark's runs, passes
 only the documents' runs that may be in it; it never loses one. Items shorter than
 eight words are looked for as one run, those under four words not at all. Null and
@@ -40,6 +43,8 @@ UNITS = {"mm", "cm", "m", "km", "mg", "g", "kg", "ml", "l", "s", "min", "h", "me
          "grams", "kilograms", "pounds", "litres", "liters", "seconds", "minutes", "hours", "days", "weeks", "months",
          "years", "dollars", "euros", "cents", "percent", "degrees"}
 NUMBER, NAME, UNIT = (np.uint64(hash_word(f"<{kind}>")) for kind in ("number", "name", "unit"))
+# Sets the hashes of runs compared word by word apart from those of templates.
+EXACT = np.uint64(hash_word("<exact>"))
 CAPITAL, IS_NUMBER, IS_UNIT, ENDS = 1, 2, 4, 8
 
 
@@ -71,17 +76,32 @@ def template(text: str, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarra
 
 
 def runs_of(text: str, words: Words, sizes: list[int], keep=None) -> Iterator[tuple[int, int, list[int], int]]:
-    """(hash, position, values behind the placeholders, run length) of runs with more words than placeholders."""
+    """(hash, position, values behind the placeholders, run length) of the runs of a text.
+
+    Runs with more words than placeholders come as templates. Word by word come all runs
+    that ``keep`` passes, without values, as these equal the item's; without ``keep``,
+    those that a template can't stand for: the others and the first.
+    """
     hashes, slots, values = template(text, words)
     filled = np.concatenate([[0], np.cumsum(slots)])
     for size in sizes:
         found = windows(hashes, size)
-        good = 2 * (filled[size:] - filled[:-size])[:len(found)] < size if len(found) else np.zeros(0, bool)
-        if keep is not None:
-            good &= keep(found)
+        if not len(found):
+            continue
+        good = 2 * (filled[size:] - filled[:-size]) < size
+        exact = windows(values, size) ^ EXACT
+        if keep is None:
+            plainly = ~good
+            plainly[0] = True
+        else:
+            good, plainly = good & keep(found), keep(exact)
         for at in np.flatnonzero(good):
             inside = slice(at, at + size)
             yield int(found[at].view(np.int64)), int(at), values[inside][slots[inside]].astype(np.int64).tolist(), size
+        for at in np.flatnonzero(plainly):
+            inside = slice(at, at + size)
+            behind = values[inside][slots[inside]].astype(np.int64).tolist() if keep is None else []
+            yield int(exact[at].view(np.int64)), int(at), behind, size
 
 
 def largest_share(matches: list[np.ndarray], runs: int, least_share: float) -> float:
@@ -140,7 +160,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST
 
     runs = (docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).where("text is not null")
             .mapInPandas(doc_runs, "doc long, hash long, at int, met array<long>"))
-    match = F.concat(F.array((F.col("at") - F.col("place")).cast("long"), F.col("place").cast("long")), "known", "met")
+    match = F.concat(F.array((F.col("at") - F.col("place")).cast("long"), F.col("place").cast("long")), "known",
+                     F.when(F.size("met") == 0, F.col("known")).otherwise(F.col("met")))
     totals = items.groupBy("item").agg(F.count_distinct("place").alias("runs"))
     shared_runs = (runs.join(items, "hash").groupBy("doc", "item").agg(F.collect_list(match).alias("matches"))
                    .join(totals, "item"))

@@ -95,3 +95,11 @@ def test_each_occurrence_of_an_item_is_judged_by_itself(spark, documents):
         (7, exact.replace("how far", "so tell me now how far") + " " + "more words " * 50 + other)])
     assert {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(docs, items).collect()} == {
         (1, 1), (2, 1), (3, 1), (4, 2), (7, 1)}
+
+
+def test_items_of_mostly_numbers_and_names_are_found_word_by_word(spark, documents):
+    names = "the winners were Anna Berg, Carl Dahl, Eva Falk, Gus Holm and Ida Juhl"
+    items = spark.createDataFrame([(1, "Solve 3x + 5 = 20"), (2, names), (3, "Paris 1900 London 1908")], "item_id long, text string")
+    docs = documents([(1, "now Solve 3x + 5 = 20 at home"), (2, "Solve 4x + 5 = 20"), (3, f"we heard that {names}"),
+                      (4, "held in Paris 1900, London 1908 and later"), (5, "held in Paris 1924, London 1948 and later")])
+    assert {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(docs, items).collect()} == {(1, 1), (3, 2), (4, 3)}
