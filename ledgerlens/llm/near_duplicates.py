@@ -216,7 +216,14 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
 
 def keep_one_per_class(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each class, the one with the smallest id; repeated rows go too."""
-    classes = near_duplicate_classes(docs, id_col, text_col)
-    first = materialize(classes.where(F.col(id_col) == F.col("class_id")).select(id_col).distinct())
-    return docs.join(first, id_col, "left_semi").dropDuplicates([id_col]).select(*docs.columns)
+    """``docs`` with one document of each class, the one with the smallest id; repeated rows go too.
+
+    Rows with a null id all stay. Different texts under one id are documents of their own.
+    """
+    names = docs.columns
+    keyed = docs.where(F.col(id_col).isNotNull()).withColumn("__key", F.xxhash64(id_col, text_col))
+    classes = near_duplicate_classes(keyed, "__key", text_col).distinct()
+    first = (keyed.select("__key", F.col(id_col).alias("id")).join(classes, "__key")
+             .groupBy("class_id").agg(F.min(F.struct("id", "__key")).alias("first")).select("first.__key"))
+    kept = keyed.join(materialize(first), "__key", "left_semi").dropDuplicates(["__key"]).select(*names)
+    return kept.unionByName(docs.where(F.col(id_col).isNull()))

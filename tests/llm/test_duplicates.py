@@ -49,6 +49,13 @@ def test_classes_equal_those_of_all_pairs(documents):
     assert kept.columns == docs.columns and kept.count() == len({root(i) for i in range(n)}) + 3
 
 
+def test_rows_with_null_or_shared_ids_are_not_lost(documents):
+    docs = documents([(3, "one text of its own"), (5, "one text of its own"), (5, "quite another story"), (5, "and a third one"),
+                      (5, "and a third one"), (None, "without an id"), (None, None)])
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in near_duplicates.keep_one_per_class(docs).collect()) == [
+        (0, ""), (0, "without an id"), (3, "one text of its own"), (5, "and a third one"), (5, "quite another story")]
+
+
 def test_duplicates_of_an_empty_table(documents):
     assert near_duplicates.near_duplicate_classes(documents([])).count() == 0
 
