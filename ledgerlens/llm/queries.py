@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, decontamination, html_text, lines, near_duplicates, nearest, quality, sharding, toxicity, urls
+from . import (bpe, decontamination, html_text, language, lines, manifest, near_duplicates, nearest, quality, ranked_search,
+               sharding, toxicity, urls)
 from .training import text_checksum
 
 
@@ -83,3 +84,27 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     texts = html_text.extract_text(read(spark, data_dir, "pages"))
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from the known ones; every third (by checksum) is held out."""
+    docs = read(spark, data_dir, "documents")
+    held_out = text_checksum(F.col("doc_id")) % 3 == 1
+    model = language.fit_languages(docs, ~held_out)
+    return language.identify_languages(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), F.col("language.score").alias("score"))
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    return ranked_search.best_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def manifest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's proof against the root of the dataset, tried out on altered copies of every fifth (by checksum)."""
+    altered = manifest.leaf_digest(text=F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
+    claimed = F.when(text_checksum(F.col("doc_id")) % 5 == 0, altered).otherwise(manifest.leaf_digest())
+    proofs = manifest.prove(read(spark, data_dir, "documents"), claimed)
+    return (proofs.select("doc_id", "leaf", "subroot", "root", manifest.digest(manifest.siblings(F.col("path"))).alias("proof_sha256"),
+                          manifest.folded(F.col("claimed"), F.col("path")).alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
