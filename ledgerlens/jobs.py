@@ -8,6 +8,8 @@ year-to-date windows always start in January of the report month's year.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,15 +25,18 @@ from .operators.loan_totals import monthly_area_loan_totals as _loan_totals
 from .operators.risk import running_write_offs as _running
 from .operators.risk import write_off_events as _events
 from .operators.loan_totals import loan_month_area_totals, zero
-from .plans import reports
+from .plans import month_ends, reports
+from .plans.month_ends import MonthEnds
 from .plans.monthly import MonthlyReport
-from .plans.publish import default_warehouse, report_month_of, run_backfill, run_monthly_report
+from .plans.publish import Warehouse, default_warehouse, report_month_of, run_backfill, run_monthly_report
 from .plans.refresh import refresh_warehouse as _refresh
 from .plans.restatements import report_restatements as _restatements
+from .session import ensure_checkpoint_dir
 from .sources import dims, workbook_files
+from .sources.fact_store import WORKBOOK, FactStore
 from .sources.ledger import ingest_ledger_feed as _ingest_ledger
 from .sources.loans import current_loans, ingest_loan_feed as _ingest_loans
-from .sources.managers import manager_dim, manager_kpis
+from .sources.managers import manager_kpis, stored_managers
 from .sources.tables import Inputs
 
 P = config.DEFAULT_REPORT_MONTH
@@ -63,9 +68,10 @@ def ingest_manager_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     return manager_kpis(_inputs(spark, data_dir))
 
 
-def build_manager_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Manager dimension upserted from the registry and the workbooks."""
-    return manager_dim(_inputs(spark, data_dir))
+def build_manager_dim(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The stored manager dimension, after adding the managers that it lacks; ids once given never change."""
+    wh = Warehouse(warehouse_dir) if warehouse_dir else default_warehouse(spark)
+    return stored_managers(_inputs(spark, data_dir), wh.root)
 
 
 def build_month_dim(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,6 +210,48 @@ def refresh_warehouse(spark: SparkSession, data_dir: str, months: list[int] | No
     return _refresh(_inputs(spark, data_dir), months or YEAR, wh)
 
 
+# -- month-end closes ---------------------------------------------------------------------------
+def _month_ends(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> MonthEnds:
+    """The closes of the named or configured warehouse, else of one that this application keeps for ``data_dir``."""
+    root = warehouse_dir or spark.conf.get("ledgerlens.warehouse.dir", None)
+    if not root:
+        name = f"{spark.sparkContext.applicationId}-{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}"
+        root = os.path.join(ensure_checkpoint_dir(spark), "ledgerlens-warehouse", name)
+    return MonthEnds(spark, root)
+
+
+def _published_closes(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> MonthEnds:
+    ends = _month_ends(spark, data_dir, warehouse_dir)
+    if not ends.versions():
+        ends.publish(_inputs(spark, data_dir), YEAR[0], YEAR[-1])
+    return ends
+
+
+def publish_month_ends(spark: SparkSession, data_dir: str, first_close: int = 202301, last_close: int = 202312,
+                       grace_days: int = 7, warehouse_dir: str | None = None) -> DataFrame:
+    """Run the closes of a period that aren't published yet; return what each close published."""
+    ends = _month_ends(spark, data_dir, warehouse_dir)
+    ends.publish(_inputs(spark, data_dir), first_close, last_close, grace_days)
+    return ends.rows(first_close, last_close)
+
+
+def statement_as_published(spark: SparkSession, data_dir: str, seen_at: dt.datetime = dt.datetime(2023, 9, 15, tzinfo=dt.timezone.utc),
+                           warehouse_dir: str | None = None) -> DataFrame:
+    """The profit-and-loss statement as its readers saw it at ``seen_at``, from stored metrics."""
+    ends = _published_closes(spark, data_dir, warehouse_dir)
+    return month_ends.statement(_inputs(spark, data_dir), ends, ends.visible(seen_at))
+
+
+def bonus_corrections(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Managers whose leaderboard place or tier changed after the first publication of a month."""
+    return month_ends.bonus_corrections(_inputs(spark, data_dir), _published_closes(spark, data_dir, warehouse_dir))
+
+
+def register_views(spark: SparkSession, data_dir: str, seen_at: dt.datetime | None = None, warehouse_dir: str | None = None) -> list[str]:
+    """Temporary SQL views over the published metrics and both reports; return their names."""
+    return month_ends.register_views(_inputs(spark, data_dir), _published_closes(spark, data_dir, warehouse_dir), seen_at)
+
+
 # -- delivered workbooks ----------------------------------------------------------------------
 def loan_feed_from_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loan snapshots from the delivered Excel workbooks."""
@@ -228,21 +276,39 @@ def workbook_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
         workbook_files.read_workbooks(_inputs(spark, data_dir).workbook_files, *workbook_files.FEEDS))
 
 
+def _load_workbooks(inputs: Inputs, root: str) -> Inputs:
+    """The raw tables as stored below ``root``, after adding the deliveries that they lack."""
+    facts = FactStore(inputs.spark, f"{root}/facts")
+    facts.load({t: inputs.table(t) for t in ("loan_snapshots", "ledger_entries", "manager_kpi_sheet")})
+    rows = workbook_files.read_workbooks(inputs.workbook_files, *workbook_files.FEEDS)
+    tables = {"loan": "loan_snapshots", "ledger": "ledger_entries", "manager": "manager_kpi_sheet"}
+    added = facts.load({"loan_snapshots": workbook_files.loan_rows(rows), "ledger_entries": workbook_files.ledger_rows(rows),
+                        "manager_kpi_sheet": workbook_files.manager_rows(rows, "loaded_at")}, WORKBOOK,
+                       delivered={table: rows.where(F.col("feed") == feed) for feed, table in tables.items()})
+    if added:
+        workbook_files.rejected_cells(rows).write.parquet(f"{root}/workbook_rejects/{uuid.uuid4().hex}")
+    return facts.inputs(inputs)
+
+
+def trace_workbook_rows(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Whether the stored facts hold every delivered workbook row and KPI cell unchanged."""
+    from .operators.workbook_trace import trace_workbook_rows as _trace
+    wh = Warehouse(warehouse_dir) if warehouse_dir else default_warehouse(spark)
+    inputs = _inputs(spark, data_dir)
+    return _trace(inputs.workbook_files, _load_workbooks(inputs, wh.root))
+
+
 def close_month_from_workbooks(spark: SparkSession, data_dir: str, p: int = 202407,
                                warehouse_dir: str | None = None) -> DataFrame:
-    """Add the delivered workbooks to the feeds, then build, publish and log month ``p``.
+    """Load what the stored facts lack of the feeds and workbooks, then build, publish and log month ``p`` from them.
 
     What could not be read is kept in the warehouse's ``workbook_rejects``, in a folder for each run.
     """
-    from .plans.publish import Warehouse, month_parameter
+    from .plans.publish import month_parameter
     wh = Warehouse(warehouse_dir) if warehouse_dir else default_warehouse(spark)
-    inputs = _inputs(spark, data_dir)
-    rows = workbook_files.read_workbooks(inputs.workbook_files, *workbook_files.FEEDS)
-    workbook_files.rejected_cells(rows).write.parquet(f"{wh.root}/workbook_rejects/{uuid.uuid4().hex}")
-    enlarged = inputs.enlarged(loan_snapshots=workbook_files.loan_rows(rows), ledger_entries=workbook_files.ledger_rows(rows),
-                               manager_kpi_sheet=workbook_files.manager_rows(rows))
+    stored = _load_workbooks(_inputs(spark, data_dir), wh.root)
     last_day = dt.date.fromisoformat(month_parameter(p))
-    return run_monthly_report(enlarged, last_day, last_day + dt.timedelta(days=1), wh)
+    return run_monthly_report(stored, last_day, last_day + dt.timedelta(days=1), wh)
 
 
 # -- reports ----------------------------------------------------------------------------------
@@ -362,6 +428,18 @@ def profit_change_causes(spark: SparkSession, data_dir: str, p: int = 202405, ba
     return reports.profit_change_causes(MonthlyReport(_inputs(spark, data_dir), [base, p]), p, base)
 
 
+def incentive_scheme_study(spark: SparkSession, data_dir: str, months: list[int] | None = None) -> DataFrame:
+    """How far each manager's place and tier depend on which of the eight KPIs count."""
+    months = months or YEAR
+    _, ranking = _ranking(_inputs(spark, data_dir), months)
+    return reports.incentive_scheme_study(ranking.where(F.col("year_month").isin(months)))
+
+
+def area_loss_review(spark: SparkSession, data_dir: str, months: list[int] | None = None) -> DataFrame:
+    """Each area's own profit, reported profit, and profit if a single driver spread the head-office pool."""
+    return reports.area_loss_review(MonthlyReport(_inputs(spark, data_dir), months or YEAR))
+
+
 def report_restatements(spark: SparkSession, data_dir: str, months: list[int] | None = None,
                         grace_days: int = 7) -> DataFrame:
     """Area figures as first reportable at each month's close, beside today's."""
@@ -369,6 +447,13 @@ def report_restatements(spark: SparkSession, data_dir: str, months: list[int] |
 
 
 # -- portfolio ----------------------------------------------------------------------------------
+def bad_debt_movements(spark: SparkSession, data_dir: str, first_month: int = 202212, last_month: int = 202406) -> DataFrame:
+    """Each area's monthly change in bad debt by cause."""
+    before = month_range(first_month - 100, first_month)[-2]
+    loans = current_loans(_inputs(spark, data_dir), months=(before, last_month))
+    return portfolio.bad_debt_movements(loans, first_month, last_month)
+
+
 def pos_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balance, bad debt, NPL share and new customers per POS and month."""
     return portfolio.pos_performance(current_loans(_inputs(spark, data_dir)))

@@ -22,8 +22,8 @@ def zero():
     return F.lit(0).cast("decimal(38,0)")
 
 
-def loan_month_area_totals(loans: DataFrame) -> DataFrame:
-    """Per (kpi_month, area_id): counts and sums by debt group and write-off.
+def loan_month_area_totals(loans: DataFrame, *also: str) -> DataFrame:
+    """Per (kpi_month, area_id) and the columns ``also``: counts and sums by debt group and write-off.
 
     Sums use SQL semantics (NULL when nothing was added) so that a month in
     which an area has no qualifying loans stays out of a driver's mean.
@@ -32,7 +32,7 @@ def loan_month_area_totals(loans: DataFrame) -> DataFrame:
     b = bucket()
     is_wo = F.col("kpi_month") == F.col("write_off_month")
     wo = as_money(F.col("write_off_balance_principal"))
-    return loans.groupBy("kpi_month", "area_id").agg(
+    return loans.groupBy("kpi_month", "area_id", *also).agg(
         F.count(F.lit(1)).alias("loans"),
         F.sum(op).alias("balance"),
         F.sum(F.when(b == 1, op)).alias("bucket1_balance"),

@@ -150,3 +150,33 @@ def write_off_inconsistencies(loans: DataFrame) -> DataFrame:
     return (rows.select("application_id", "kpi_month", F.explode(issues).alias("issue"),
                         "write_off_month", "outstanding_principal")
             .where(F.col("issue").isNotNull()))
+
+
+def bad_debt_movements(loans: DataFrame, first_month: int, last_month: int) -> DataFrame:
+    """Opening and closing bad balance per month and area, and the change by cause.
+
+    Every snapshot is looked at twice, as its own month's and as the one before the next month.
+    One aggregate by application brings the two together; only loans that are bad in one of them count.
+    """
+    bad = bucket().isin(3, 4, 5)
+    balance = F.when(bad, F.coalesce(as_money(F.col("outstanding_principal")), zero())).otherwise(zero())
+    side = F.struct("area_id", bad.alias("bad"), balance.alias("balance"),
+                    F.coalesce(F.col("write_off_month") == F.col("kpi_month"), F.lit(False)).alias("written_off"))
+    month = F.col("kpi_month")
+    views = F.array(F.struct(month.alias("p"), F.lit(True).alias("now")), F.struct(add_months_key(month, 1).alias("p"), F.lit(False).alias("now")))
+    each = (loans.select("application_id", "kpi_month", side.alias("side"), F.inline(views)).where(F.col("p").between(first_month, last_month))
+            .groupBy("p", "application_id").agg(F.max(F.when(F.col("now"), F.col("side"))).alias("now"),
+                                                F.max(F.when(~F.col("now"), F.col("side"))).alias("before"))
+            .where("now.bad or before.bad"))
+    cause = (F.when(F.col("now.written_off"), "written_off").when(F.col("now").isNull(), "gone")
+             .when(~F.coalesce("before.bad", F.lit(False)), "newly_bad").when(~F.col("now.bad"), "cured").otherwise("balance_change"))
+    # Each balance counts for the area of its own month; a side without bad debt adds nothing to any area.
+    moves = each.select("p", cause.alias("cause"), F.inline(F.array(
+        F.struct(F.col("before.area_id").alias("area_id"), F.col("before.bad").alias("bad"), F.col("before.balance").alias("opening"), zero().alias("closing")),
+        F.struct(F.col("now.area_id").alias("area_id"), F.col("now.bad").alias("bad"), zero().alias("opening"), F.col("now.balance").alias("closing")))))
+    change = F.col("closing") - F.col("opening")
+    causes = ["newly_bad", "cured", "written_off", "gone", "balance_change"]
+    total = lambda c: F.sum(c).cast("decimal(38,0)")
+    return (moves.where("bad").groupBy(F.col("p").alias("kpi_month"), "area_id")
+            .agg(total(F.col("opening")).alias("opening"), *[total(F.when(F.col("cause") == c, change).otherwise(zero())).alias(c) for c in causes],
+                 total(F.col("closing")).alias("closing")))

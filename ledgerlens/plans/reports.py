@@ -270,3 +270,37 @@ def profit_change_causes(report: MonthlyReport, p: int, base: int) -> DataFrame:
                        F.col("value_new").alias("value"), (F.col("own_new") - F.col("own_old")).alias("own_change"),
                        (F.col("share_old") * (F.col("pool_new") - F.col("pool_old"))).alias("pool_change"),
                        ((F.col("share_new") - F.col("share_old")) * F.col("pool_new")).alias("share_change"))
+
+
+def incentive_scheme_study(ranking: DataFrame) -> DataFrame:
+    """Places and tiers of every leaderboard row under each choice of the eight KPIs.
+
+    Every row is copied to the 255 choices within its task. The places of a month and choice
+    are ranked in a window of their own, so the work spreads over months and choices.
+    """
+    names = config.SCALE_KPIS + config.FINANCIAL_KPIS
+    score = sum((F.when(F.col("scheme").bitwiseAND(1 << k) != 0, F.col(f"rank_{name}")).otherwise(0) for k, name in enumerate(names)), F.lit(0))
+    rows = (ranking.withColumn("scheme", F.explode(F.sequence(F.lit(1), F.lit(2 ** len(names) - 1))))
+            .select("year_month", "area_id", "sales_email", "scheme", score.alias("score")))
+    group = Window.partitionBy("year_month", "scheme")
+    placed = rows.withColumns({"place": F.rank().over(group.orderBy("score")), "from_below": F.rank().over(group.orderBy(F.desc("score")))})
+    good = F.col("place") <= config.TIER_SIZE
+    return (placed.groupBy("year_month", "area_id", "sales_email")
+            .agg(F.count_if(good).alias("good_schemes"), F.count_if(~good & (F.col("from_below") <= config.TIER_SIZE)).alias("bad_schemes"),
+                 F.min("place").cast("long").alias("best_place"), F.max("place").cast("long").alias("worst_place")))
+
+
+def area_loss_review(report: MonthlyReport) -> DataFrame:
+    """Profit of each network area by itself, as reported, and with the whole pool spread by each driver alone."""
+    direct = report.direct.where(F.col("metric_id").isin(list(config.LEAF_DRIVER)))
+    sums = direct.groupBy("p", "area_id").agg(F.sum("value").alias("amount"))
+    pool = sums.where(F.col("area_id") == config.POOL_AREA).select("p", F.col("amount").alias("pool"))
+    drivers = [f"D{k}" for k in range(1, 9)]
+    grid = report.months.select("p", F.explode(F.array(*map(F.lit, config.NETWORK_AREAS))).alias("area_id")).select(
+        "p", "area_id", F.explode(F.array(*map(F.lit, drivers))).alias("driver"))
+    reported = report.pnl.where("metric_id = 1").select("p", "area_id", F.col("value").alias("reported"))
+    own, zero = F.coalesce("amount", F.lit(0.0)), F.lit(0.0)
+    return (grid.join(sums, ["p", "area_id"], "left").join(pool, "p", "left").join(reported, ["p", "area_id"], "left")
+            .join(report.shares, ["p", "area_id", "driver"], "left")
+            .select(F.col("p").alias("yearmonth"), "area_id", "driver", own.alias("own_profit"), F.coalesce("reported", zero).alias("reported_profit"),
+                    (own + F.coalesce("share", zero) * F.coalesce("pool", zero)).alias("driver_profit")))

@@ -8,12 +8,16 @@ normalised, areas resolved by folded name, and cells that still conflict for a
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import config
 from ..functions.joins import sized
+from ..functions.materialize import materialize
 from ..functions.text import email_key, name_lookup, tidy_name_udf
+from .commits import Commits
 from .tables import Inputs
 
 KPI_KEY = ["sales_email", "year_month", "metric_id"]
@@ -75,24 +79,54 @@ def quarantined_kpis(inputs: Inputs) -> DataFrame:
     return unresolved.unionByName(conflicts)
 
 
+def numbered(rows: DataFrame, order: str, first: int) -> DataFrame:
+    """``rows`` with an ``id`` that counts up from ``first`` in order; every task numbers its own part."""
+    placed = materialize(rows.repartitionByRange(order).sortWithinPartitions(order)
+                         .withColumn("_task", F.spark_partition_id()).withColumn("_at", F.monotonically_increasing_id()))
+    tasks = placed.groupBy("_task").agg(F.count("*").alias("_n"), F.min("_at").alias("_first"))
+    before = F.sum("_n").over(Window.orderBy("_task")) - F.col("_n")
+    return (placed.join(F.broadcast(tasks.withColumn("_before", before)), "_task")
+            .withColumn("id", F.col("_at") - F.col("_first") + F.col("_before") + F.lit(first))
+            .drop("_task", "_at", "_n", "_first", "_before"))
+
+
 def manager_dim(inputs: Inputs, existing: DataFrame | None = None) -> DataFrame:
     """Upsert of the manager dimension: (id, sales_name, sales_email).
 
-    Known emails keep their id and name. New emails get ids above the largest
-    existing id, numbered in email order; their name is taken from a sheet row
-    of their latest workbook.
+    Emails of ``existing`` keep their id and name, then those of the registry. New emails
+    get ids above the largest one known, numbered in email order; their name is taken from a
+    sheet row of their latest workbook.
     """
-    known = existing if existing is not None else inputs.manager_registry
-    known = known.select("id", "sales_name", email_key(F.col("sales_email")).alias("sales_email"))
+    known = inputs.manager_registry.select("id", "sales_name", email_key(F.col("sales_email")).alias("sales_email"))
+    if existing is not None:
+        known = existing.select(*known.columns).unionByName(known.join(existing.select("sales_email"), "sales_email", "left_anti"))
     sheet = inputs.manager_kpi_sheet.where(F.col("email").isNotNull())
     latest = (sheet.groupBy(email_key(F.col("email")).alias("sales_email"))
               .agg(F.max(F.struct("month_key", "sale_name")).alias("_latest")))
     new = latest.join(known.select("sales_email"), "sales_email", "left_anti")
-    max_id = known.agg(F.max("id")).first()[0] or 0
-    spark = inputs.spark
-    numbered = (new.orderBy("sales_email").rdd.zipWithIndex()
-                .map(lambda pair: (pair[0]["sales_email"], pair[0]["_latest"]["sale_name"],
-                                   int(max_id) + 1 + pair[1])))
-    added = spark.createDataFrame(numbered, "sales_email string, raw_name string, id bigint")
-    added = added.select("id", tidy_name_udf(F.col("raw_name")).alias("sales_name"), "sales_email")
+    largest = known.agg(F.max("id")).first()[0] or 0
+    added = numbered(new, "sales_email", largest + 1).select(
+        "id", tidy_name_udf(F.col("_latest.sale_name")).alias("sales_name"), "sales_email")
     return known.unionByName(added)
+
+
+def stored_managers(inputs: Inputs, root: str) -> DataFrame:
+    """The manager dimension stored below ``root``, with all managers of ``inputs``.
+
+    An id that was given once stays, whoever joins later. New managers are added in a new
+    version; if two jobs do so at once, the second fails instead of giving an id twice.
+    """
+    spark, folder = inputs.spark, f"{root}/managers"
+    commits = Commits(spark, f"{folder}/commits")
+    seen, versions = commits.last(), [r.version for r in commits.records("managers")]
+    stored = spark.read.parquet(f"{folder}/version={versions[-1]}") if versions else None
+    current = materialize(manager_dim(inputs, stored))
+    if stored is not None and current.count() == stored.count():
+        return stored
+    twice = current.groupBy("id").count().where("count > 1").limit(1).collect()
+    if twice:
+        raise ValueError(f"manager id {twice[0].id} is registered for someone else")
+    version = uuid.uuid4().hex
+    current.write.parquet(f"{folder}/version={version}")
+    commits.add("managers", version, [0], seen)
+    return spark.read.parquet(f"{folder}/version={version}")

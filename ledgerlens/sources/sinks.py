@@ -39,8 +39,14 @@ def append_run_log(spark: SparkSession, log_dir: str, job: str, parameter: str,
                    start_at: dt.datetime, end_at: dt.datetime, ok: bool,
                    error: str | None = None) -> None:
     """Append one run record (job, parameter, start, end, success, error text)."""
-    row = (uuid.uuid4().hex, job, parameter, start_at, end_at, ok, error)
-    spark.createDataFrame([row], RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log_dir)
+    append_run_logs(spark, log_dir, job, [parameter], start_at, end_at, ok, error)
+
+
+def append_run_logs(spark: SparkSession, log_dir: str, job: str, parameters: list[str], start_at: dt.datetime,
+                    end_at: dt.datetime, ok: bool, error: str | None = None) -> None:
+    """Append one run record for each of ``parameters``."""
+    rows = [(uuid.uuid4().hex, job, parameter, start_at, end_at, ok, error) for parameter in parameters]
+    spark.createDataFrame(rows, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log_dir)
 
 
 def read_run_log(spark: SparkSession, log_dir: str) -> DataFrame:

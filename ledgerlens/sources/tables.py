@@ -109,6 +109,10 @@ class Inputs:
         return Inputs(self.spark, self.base_dir,
                       self._frames | {name: self.table(name).unionByName(more) for name, more in rows.items()})
 
+    def replaced(self, **tables: DataFrame) -> "Inputs":
+        """These tables, with ``tables`` in place of those they are named for."""
+        return Inputs(self.spark, self.base_dir, self._frames | tables)
+
     def small(self, name: str) -> DataFrame:
         """A dimension table with a broadcast hint once its row count is proven small."""
         if name not in self._small:

@@ -78,14 +78,23 @@ def place(letters: str) -> int:
     return at
 
 
-def column_names(top: dict, below: dict) -> dict[str, str]:
-    """Name of each column; one with a month below takes the last KPI name at or left of it."""
-    names, kpi = {}, ""
+def merged_headings(content: bytes) -> dict[int, int]:
+    """Last column of each range of merged cells in the first row, by its first column."""
+    with zipfile.ZipFile(io.BytesIO(content)) as book:
+        sheet = min(n for n in book.namelist() if n.startswith("xl/worksheets/") and n.endswith(".xml"))
+        found = re.findall(rb'<(?:\w+:)?mergeCell\s[^>]*?ref="([A-Z]+)1:([A-Z]+)\d+"', book.read(sheet))
+    return {place(first.decode()): place(last.decode()) for first, last in found}
+
+
+def column_names(top: dict, below: dict, merged: dict[int, int]) -> dict[str, str]:
+    """Name of each column. A KPI name counts for the months below its merged cell, a column beside it stays unnamed."""
+    names, kpi, last = {}, "", 0
     for letters in sorted(top.keys() | below.keys(), key=place):
         if letters in top:
-            kpi = top[letters][0].strip().lower()
+            kpi, last = top[letters][0].strip().lower(), merged.get(place(letters), place(letters))
         month = re.search(r"(\d+)\s*$", below[letters][0]) if letters in below else None
-        names[letters] = f"{kpi}_m{int(month[1]):02d}" if month else kpi
+        if place(letters) <= last:
+            names[letters] = f"{kpi}_m{int(month[1]):02d}" if month else kpi
     return names
 
 
@@ -96,11 +105,12 @@ def named_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             rows, headings = [], 2 if feed == "manager" else 1
             try:
                 top, names = {}, {}
+                merged = merged_headings(content) if feed == "manager" else {}
                 for number, cells in sheet_cells(content):
                     if number == 1:
                         top = cells
                     if number <= headings:
-                        names = column_names(top, cells if number == 2 else {})
+                        names = column_names(top, cells if number == 2 else {}, merged)
                         continue
                     known = {names[at]: cell for at, cell in cells.items() if names.get(at) in FEEDS[feed]}
                     if known:
@@ -113,12 +123,14 @@ def named_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield out.assign(feed=feed, source_file=file, loaded_at=received)
 
 
-def read_workbooks(files: DataFrame, *feeds: str) -> DataFrame:
-    """Sheet rows of the latest delivery of each file name of ``feeds``: (feed, source_file, loaded_at, sheet_row, cells, numbers)."""
+def read_workbooks(files: DataFrame, *feeds: str, latest_only: bool = True) -> DataFrame:
+    """Sheet rows of the latest delivery (or all) of each file name of ``feeds``: (feed, source_file, loaded_at, sheet_row, cells, numbers)."""
     files = files.where(F.col("feed").isin(*feeds))
-    latest = files.groupBy("file_name").agg(F.max("received_at").alias("received_at"))
+    if latest_only:
+        latest = files.groupBy("file_name").agg(F.max("received_at").alias("received_at"))
+        files = files.join(latest, ["file_name", "received_at"], "left_semi")
     return materialize(
-        files.join(latest, ["file_name", "received_at"], "left_semi").select("feed", "file_name", "received_at", "content")
+        files.select("feed", "file_name", "received_at", "content")
         .mapInPandas(named_rows, "feed string, source_file string, loaded_at timestamp, sheet_row long, "
                                  "cells map<string,string>, numbers array<string>"))
 
@@ -148,14 +160,14 @@ def unreadable(name: str, kind: str, must: bool) -> Column:
     return F.when(missing, F.lit(must)).otherwise(cell_value(name, kind).isNull())
 
 
-def typed_rows(rows: DataFrame, feed: str, table: str) -> DataFrame:
-    """Readable sheet rows of a loan or ledger feed, with the columns of ``table``."""
+def typed_rows(rows: DataFrame, feed: str, table: str, also: tuple[str, ...] = ()) -> DataFrame:
+    """Readable sheet rows of a loan or ledger feed, with the columns of ``table`` and ``also``."""
     good = rows.where((F.col("feed") == feed) & F.col("sheet_row").isNotNull())
     for name, (kind, must) in FEEDS[feed].items():
         good = good.where(~unreadable(name, kind, must))
     good = good.withColumn("line_no", F.col("sheet_row"))
     return good.select(*[cell_value(c, FEEDS[feed][c][0]).alias(c) if c in FEEDS[feed] else F.col(c)
-                         for c in SCHEMAS[table].fieldNames()])
+                         for c in SCHEMAS[table].fieldNames()], *also)
 
 
 def loan_rows(rows: DataFrame) -> DataFrame:
@@ -168,12 +180,12 @@ def ledger_rows(rows: DataFrame) -> DataFrame:
     return typed_rows(rows, "ledger", "ledger_entries")
 
 
-def manager_rows(rows: DataFrame) -> DataFrame:
-    """Manager workbooks as rows of ``manager_kpi_sheet``; unreadable KPI cells are NULL."""
+def manager_rows(rows: DataFrame, *also: str) -> DataFrame:
+    """Manager workbooks as rows of ``manager_kpi_sheet`` and the columns ``also``; unreadable KPI cells are NULL."""
     cells = FEEDS["manager"]
     good = rows.where((F.col("feed") == "manager") & F.col("sheet_row").isNotNull())
     return good.select(*[cell_value(c, cells[c][0]).alias(c) if c in cells else F.col(c)
-                         for c in SCHEMAS["manager_kpi_sheet"].fieldNames()])
+                         for c in SCHEMAS["manager_kpi_sheet"].fieldNames()], *also)
 
 
 def rejected_cells(rows: DataFrame) -> DataFrame:

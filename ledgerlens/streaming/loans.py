@@ -1,55 +1,63 @@
 """Keeping the loan fact current while snapshot files keep arriving.
 
 Each micro-batch of new files is merged into a state table holding the
-latest version of every (kpi_month, application_id), partitioned by
-kpi_month: only the months present in the batch are read, merged (latest
-``loaded_at`` wins, so an older re-delivery never replaces a newer row) and
-overwritten. Replaying a batch after a restart gives the same partitions, so
-the checkpointed stream is exactly-once end to end. The fact is the state's
+latest version of every (kpi_month, application_id): only the months present in
+the batch are read and merged (latest ``loaded_at`` wins, so an older re-delivery
+never replaces a newer row). The merged months are written beside the old ones and
+replace them with one small record, so a stop at any moment loses nothing, and
+replaying a batch after a restart gives the same state. The fact is the state's
 rows with a known POS; the others form the quarantine.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.commits import Commits
 from ..sources.loans import FACT_COLUMNS, add_city, latest_versions
-from ..sources.sinks import path_exists, replace_partitions
 from ..sources.tables import SCHEMAS, Inputs
 
 
-def _merge_batch(state_dir: str, staging_dir: str):
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        latest = latest_versions(batch)
+class LoanState:
+    """The latest version of every key; each month is read from the version that was committed last with it."""
+
+    def __init__(self, spark: SparkSession, work_dir: str):
+        self.spark, self.folder = spark, os.path.join(work_dir, "state")
+        self.commits = Commits(spark, os.path.join(work_dir, "commits"))
+
+    def rows(self, months: list[int] | None = None) -> DataFrame:
+        latest = {m: r.version for r in self.commits.records("state") for m in r.months if months is None or m in months}
+        folders = [os.path.join(self.folder, f"version={v}", f"kpi_month={m}") for m, v in latest.items()]
+        if not folders:
+            return self.spark.createDataFrame([], SCHEMAS["loan_snapshots"])
+        return (self.spark.read.schema(SCHEMAS["loan_snapshots"]).option("basePath", self.folder).parquet(*folders)
+                .select(*SCHEMAS["loan_snapshots"].fieldNames()))
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        """Add a batch: its months are written anew, then take the place of the old ones with one record."""
+        seen, latest = self.commits.last(), latest_versions(batch)
         months = [r.kpi_month for r in latest.select("kpi_month").distinct().collect()]
-        if not months:
-            return
-        merged = latest
-        if path_exists(spark, state_dir):
-            existing = (spark.read.schema(SCHEMAS["loan_snapshots"]).parquet(state_dir)
-                        .where(F.col("kpi_month").isin(months)))
-            merged = latest_versions(existing.unionByName(latest))
-        stage = os.path.join(staging_dir, f"batch={batch_id}")
-        merged.write.mode("overwrite").parquet(stage)
-        replace_partitions(spark.read.parquet(stage), state_dir, "kpi_month")
-    return merge
+        if months:
+            version = f"{batch_id}-{uuid.uuid4().hex}"
+            (latest_versions(self.rows(months).unionByName(latest)).hint("rebalance", "kpi_month").write
+             .partitionBy("kpi_month").parquet(os.path.join(self.folder, f"version={version}")))
+            self.commits.add("state", version, months, seen)
 
 
 def run_loan_stream(spark: SparkSession, source_dir: str, work_dir: str,
                     files_per_batch: int = 8) -> None:
     """Consume every file now in ``source_dir`` (oldest first) and stop.
 
-    ``work_dir`` holds the state table, staging and the stream checkpoint;
+    ``work_dir`` holds the state table, its commits and the stream checkpoint;
     rerunning with the same folder resumes where the last run stopped.
     """
     stream = (spark.readStream.schema(SCHEMAS["loan_snapshots"])
               .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
-    query = (stream.writeStream.foreachBatch(_merge_batch(os.path.join(work_dir, "state"),
-                                                          os.path.join(work_dir, "staging")))
+    query = (stream.writeStream.foreachBatch(lambda batch, number: LoanState(batch.sparkSession, work_dir).merge(batch, number))
              .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -57,14 +65,14 @@ def run_loan_stream(spark: SparkSession, source_dir: str, work_dir: str,
 
 def streamed_loan_fact(inputs: Inputs, work_dir: str) -> DataFrame:
     """The current loan fact from the stream's state: known POS, area and province."""
-    state = inputs.spark.read.schema(SCHEMAS["loan_snapshots"]).parquet(os.path.join(work_dir, "state"))
+    state = LoanState(inputs.spark, work_dir).rows()
     pos = inputs.small("pos_outlets").select("pos_code", "area_id")
     loans = state.join(pos, F.col("pos_cde") == F.col("pos_code"), "inner")
     return add_city(loans, inputs, state).select(*FACT_COLUMNS)
 
 
 def streamed_quarantine(inputs: Inputs, work_dir: str) -> DataFrame:
-    state = inputs.spark.read.schema(SCHEMAS["loan_snapshots"]).parquet(os.path.join(work_dir, "state"))
+    state = LoanState(inputs.spark, work_dir).rows()
     pos = inputs.small("pos_outlets").select("pos_code")
     return (state.join(pos, F.col("pos_cde") == F.col("pos_code"), "left_anti")
             .withColumn("reason", F.lit("unknown_pos")))
