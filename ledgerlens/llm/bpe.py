@@ -20,7 +20,7 @@ import heapq
 import json
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -277,15 +277,15 @@ def _codec(definition: str) -> BytePairCodec:
     return _codecs[key]
 
 
-def _slices(texts: pd.Series, characters: int = 1_500_000) -> Iterator[list[str]]:
-    """Texts in runs of bounded total length, so that few words are held at once."""
-    part, size = [], 0
-    for text in texts:
-        part.append(text or "")
-        size += len(part[-1])
-        if size >= characters:
+def _slices(values: pd.Series, size: int = 1_000_000) -> Iterator[list]:
+    """Texts or ids in runs of bounded total length, so that a task holds few words and results at once."""
+    part, total = [], 0
+    for value in values:
+        part.append(value)
+        total += len(value or "")
+        if total >= size:
             yield part
-            part, size = [], 0
+            part, total = [], 0
     if part:
         yield part
 
@@ -297,13 +297,14 @@ def read_vocabulary(folder: str | None = None, name: str = VOCABULARY_FILE) -> s
 
 
 def codec_udf(spark: SparkSession, definition: str | None, result: T.DataType, work: Callable):
-    """A column function that applies ``work(codec, values)`` to batches of a column."""
+    """A column function that applies ``work(codec, values)`` to slices of a column and hands on each result at once."""
     shared = spark.sparkContext.broadcast(definition or read_vocabulary())
 
     def apply(batches):
         codec = _codec(shared.value)
         for values in batches:
-            yield work(codec, values)
+            for part in _slices(values):
+                yield work(codec, part)
         codec.forget()
 
     # Spark reads from these hints that the function takes and gives whole batches.
@@ -317,15 +318,15 @@ def n_tokens(ids: Column) -> Column:
     return (F.octet_length(ids) / 4).cast("long")
 
 
-def encode_batch(codec: BytePairCodec, texts: pd.Series) -> pd.Series:
-    return pd.Series([ids for part in _slices(texts) for ids in codec.encode(part)], dtype=object)
+def encode_batch(codec: BytePairCodec, texts: list[str | None]) -> pd.Series:
+    return pd.Series(codec.encode([text or "" for text in texts]), dtype=object)
 
 
-def decode_batch(codec: BytePairCodec, ids: pd.Series) -> pd.Series:
+def decode_batch(codec: BytePairCodec, ids: Iterable[bytes | None]) -> pd.Series:
     return pd.Series([codec.decode(i or b"") for i in ids], dtype=object)
 
 
-def round_trip_batch(codec: BytePairCodec, texts: pd.Series) -> pd.DataFrame:
+def round_trip_batch(codec: BytePairCodec, texts: list[str | None]) -> pd.DataFrame:
     ids = encode_batch(codec, texts)
     return pd.DataFrame({"token_ids": ids, "decoded": decode_batch(codec, ids)})
 

@@ -13,8 +13,9 @@ If all runs that a document and an item share don't agree, they are split where
 distances lie furthest apart, and each part again, until a part agrees or is too small.
 So a list of questions of one template is found, and so is an item with words put in.
 
-Runs of which half or more are placeholders say too little as templates and are
-compared word by word. So is an item's first run, as its first word may be a name.
+All runs are also compared word by word without case. That finds copies in capitals or
+in lower case, whose names can't be told, and runs of which half or more are
+placeholders, which say too little as templates.
 
 Before the join a filter of fixed size, built from the benchmark's runs, passes
 only the documents' runs that may be in it; it never loses one. Items shorter than
@@ -78,9 +79,9 @@ def template(text: str, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarra
 def runs_of(text: str, words: Words, sizes: list[int], keep=None) -> Iterator[tuple[int, int, list[int], int]]:
     """(hash, position, values behind the placeholders, run length) of the runs of a text.
 
-    Runs with more words than placeholders come as templates. Word by word come all runs
-    that ``keep`` passes, without values, as these equal the item's; without ``keep``,
-    those that a template can't stand for: the others and the first.
+    Runs with more words than placeholders come as templates, and all runs word by word.
+    With ``keep`` only those that it passes come, the latter without values, as these
+    equal the item's.
     """
     hashes, slots, values = template(text, words)
     filled = np.concatenate([[0], np.cumsum(slots)])
@@ -90,10 +91,8 @@ def runs_of(text: str, words: Words, sizes: list[int], keep=None) -> Iterator[tu
             continue
         good = 2 * (filled[size:] - filled[:-size]) < size
         exact = windows(values, size) ^ EXACT
-        if keep is None:
-            plainly = ~good
-            plainly[0] = True
-        else:
+        plainly = np.ones(len(found), bool)
+        if keep is not None:
             good, plainly = good & keep(found), keep(exact)
         for at in np.flatnonzero(good):
             inside = slice(at, at + size)

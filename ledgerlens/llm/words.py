@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import re
-import zlib
 
 import numpy as np
+import xxhash
 
 NOT_WORD = re.compile(r"[\W_]+")
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -26,8 +26,7 @@ def plain(word: str) -> str:
 
 def hash_word(word: str) -> int:
     """A 64-bit hash that is the same in every process; 0 only for an empty word."""
-    raw = word.encode()
-    return (zlib.crc32(raw) << 32 | zlib.crc32(raw, 0x5BD1E995)) or 1 if raw else 0
+    return (xxhash.xxh64_intdigest(word.encode()) or 1) if word else 0
 
 
 class WordHashes(dict):

@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import decontamination, lines, near_duplicates
+from ledgerlens.llm import decontamination, lines, near_duplicates, words
 
 
 def prose(draw, n):
@@ -110,3 +110,17 @@ def test_items_of_mostly_numbers_and_names_are_found_word_by_word(spark, documen
     docs = documents([(1, "now Solve 3x + 5 = 20 at home"), (2, "Solve 4x + 5 = 20"), (3, f"we heard that {names}"),
                       (4, "held in Paris 1900, London 1908 and later"), (5, "held in Paris 1924, London 1948 and later")])
     assert {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(docs, items).collect()} == {(1, 1), (3, 2), (4, 3)}
+
+
+def test_items_full_of_names_are_found_in_any_letter_case(spark, documents):
+    item = "did Anna Weber meet Jonas Falk in Turin before Clara Moss wrote to Emil Brandt about the Vienna archive"
+    copies = [item, item.lower(), item.upper(), item.title()]
+    docs = documents([(i, f"Something else first. {c} and more.") for i, c in enumerate(copies)] + [(9, "did someone else meet in spring")])
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert {r["doc_id"] for r in decontamination.find_leaks(docs, items).collect()} == {0, 1, 2, 3}
+
+
+def test_word_hashes_use_all_their_bits():
+    found = {words.hash_word(f"w{i:06d}") for i in range(200_000)}
+    assert len({h >> 32 for h in found}) > 199_900 and len({h & 0xFFFFFFFF for h in found}) > 199_900
+    assert len({(h >> 32) ^ (h & 0xFFFFFFFF) for h in found}) > 199_900
