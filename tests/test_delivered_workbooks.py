@@ -18,7 +18,7 @@ def letters(at):
     return (letters(at // 26 - 1) if at >= 26 else "") + chr(65 + at % 26)
 
 
-def workbook(rows):
+def workbook(rows, merged=()):
     """An .xlsx file: texts as shared strings, numbers as numbers, '#REF!' as an error, None as no cell."""
     strings, lines = [], []
     for r, row in enumerate(rows, 1):
@@ -37,7 +37,8 @@ def workbook(rows):
         lines.append(f'<row r="{r}">{cells}</row>')
     out = io.BytesIO()
     with zipfile.ZipFile(out, "w") as book:
-        book.writestr("xl/worksheets/sheet1.xml", f"<worksheet {MAIN}><sheetData>{''.join(lines)}</sheetData></worksheet>")
+        book.writestr("xl/worksheets/sheet1.xml", f"<worksheet {MAIN}><sheetData>{''.join(lines)}</sheetData>"
+                      + "".join(f'<mergeCells><mergeCell ref="{m}"/></mergeCells>' for m in merged) + "</worksheet>")
         book.writestr("xl/sharedStrings.xml", f"<sst {MAIN}>" + "".join(
             f'<si><t xml:space="preserve">{escape(s)}</t></si>' for s in strings) + "</sst>")
     return out.getvalue()
@@ -62,7 +63,7 @@ def rows(spark):
     managers = workbook([
         ["month_key", "area_name", "email", "sale_name", "psdn", None, "app_in", None],
         [None, None, None, None, "Tháng 2", "Tháng 1", "Tháng 1", "Tháng 12"],
-        [202407, " north ", "A@x.test", "An", 5, " 6.5 ", "away", 0]])
+        [202407, " north ", "A@x.test", "An", 5, " 6.5 ", "away", 0]], ["E1:F1", "G1:H1"])
     day = dt.datetime(2024, 8, 1, tzinfo=dt.timezone.utc)
     files = [(1, "loan", "l.xlsx", day, workbook([["kpi_month", "application_id"], [202407, 99]])),
              (2, "loan", "l.xlsx", day + dt.timedelta(hours=1), loans), (3, "ledger", "g.xlsx", day, ledger),

@@ -5,9 +5,10 @@ import os
 
 import pytest
 
+from ledgerlens.sources.commits import Commits
 from ledgerlens.sources.tables import SCHEMAS, Inputs
 from ledgerlens.streaming.ledger import run_ytd_totals_stream, streamed_ytd_totals
-from ledgerlens.streaming.loans import run_loan_stream, streamed_loan_fact
+from ledgerlens.streaming.loans import LoanState, run_loan_stream, streamed_loan_fact
 
 
 def _write(spark, rows, schema, folder):
@@ -69,7 +70,29 @@ def test_unreadable_loan_state_stops_the_stream(spark, tmp_path):
     t = dt.datetime(2023, 2, 3)
     source, work = str(tmp_path / "in"), tmp_path / "work"
     _write(spark, [(202301, "P", "x", 1, 100, None, None, 1, 1, "f1", t)], SCHEMAS["loan_snapshots"], f"{source}/a")
-    (work / "state" / "kpi_month=202301").mkdir(parents=True)
-    (work / "state" / "kpi_month=202301" / "part-0.parquet").write_text("not a table, made up for the test")
+    run_loan_stream(spark, f"{source}/*", str(work))
+    stored, = (work / "state").glob("version=*/kpi_month=202301")
+    (stored / "part-0.parquet").write_text("not a table, made up for the test")
+    _write(spark, [(202301, "P", "x", 2, 100, None, None, 1, 1, "f2", t)], SCHEMAS["loan_snapshots"], f"{source}/b")
     with pytest.raises(Exception):
         run_loan_stream(spark, f"{source}/*", str(work))
+
+
+def test_a_stop_while_writing_the_loan_state_loses_nothing(spark, tmp_path, monkeypatch):
+    t = dt.datetime(2023, 2, 3)
+    source, work = str(tmp_path / "in"), str(tmp_path / "work")
+    # made-up snapshot rows for the test
+    _write(spark, [(202301, "P", "x", 1, 100, None, None, 1, 1, "f1", t)], SCHEMAS["loan_snapshots"], f"{source}/a")
+    run_loan_stream(spark, f"{source}/*", work)
+    _write(spark, [(202301, "P", "x", 2, 50, None, None, 1, 1, "f2", t)], SCHEMAS["loan_snapshots"], f"{source}/b")
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped before the record")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(Commits, "add", stop)
+        with pytest.raises(Exception):
+            run_loan_stream(spark, f"{source}/*", work)
+    assert [r.application_id for r in LoanState(spark, work).rows().collect()] == [1]
+    run_loan_stream(spark, f"{source}/*", work)
+    assert sorted(r.application_id for r in LoanState(spark, work).rows().collect()) == [1, 2]
