@@ -125,7 +125,7 @@ def bag(words: np.ndarray) -> np.ndarray:
     """The multiset of runs as a sorted set: the n-th equal run gets a hash of its own."""
     runs, counts = np.unique(word_runs(words), return_counts=True)
     nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    return np.sort((mix(np.repeat(runs, counts) + nth.astype(np.uint64)) >> np.uint64(32)).astype(np.uint32).view(np.int32))
+    return np.sort(mix(np.repeat(runs, counts) + mix(nth.astype(np.uint64))).view(np.int64))
 
 
 def bags(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -186,7 +186,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     members = materialize(members.join(hubs, "key").select("key", "id", "hub"))
     # These ids grow with the documents, so this join never broadcasts them.
     contained = materialize(texts.join(members.select("id").distinct().hint("merge"), "id")
-                            .mapInPandas(bags, "id long, bag array<int>"))
+                            .mapInPandas(bags, "id long, bag array<long>"))
 
     def linked(pairs: DataFrame) -> DataFrame:
         a, b = (contained.select(F.col("id").alias(x), F.col("bag").alias(f"bag_{x}")) for x in "ab")
