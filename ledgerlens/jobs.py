@@ -26,6 +26,7 @@ from .operators.risk import running_write_offs as _running
 from .operators.risk import write_off_events as _events
 from .operators.loan_totals import loan_month_area_totals, zero
 from .plans import month_ends, reports
+from .plans.deliveries import store_deliveries
 from .plans.month_ends import MonthEnds
 from .plans.monthly import MonthlyReport
 from .plans.publish import Warehouse, default_warehouse, report_month_of, run_backfill, run_monthly_report
@@ -33,7 +34,7 @@ from .plans.refresh import refresh_warehouse as _refresh
 from .plans.restatements import report_restatements as _restatements
 from .session import ensure_checkpoint_dir
 from .sources import dims, workbook_files
-from .sources.fact_store import WORKBOOK, FactStore
+from .sources.fact_store import FactStore
 from .sources.ledger import ingest_ledger_feed as _ingest_ledger
 from .sources.loans import current_loans, ingest_loan_feed as _ingest_loans
 from .sources.managers import manager_kpis, stored_managers
@@ -281,12 +282,7 @@ def _load_workbooks(inputs: Inputs, root: str) -> Inputs:
     facts = FactStore(inputs.spark, f"{root}/facts")
     facts.load({t: inputs.table(t) for t in ("loan_snapshots", "ledger_entries", "manager_kpi_sheet")})
     rows = workbook_files.read_workbooks(inputs.workbook_files, *workbook_files.FEEDS)
-    tables = {"loan": "loan_snapshots", "ledger": "ledger_entries", "manager": "manager_kpi_sheet"}
-    added = facts.load({"loan_snapshots": workbook_files.loan_rows(rows), "ledger_entries": workbook_files.ledger_rows(rows),
-                        "manager_kpi_sheet": workbook_files.manager_rows(rows, "loaded_at")}, WORKBOOK,
-                       delivered={table: rows.where(F.col("feed") == feed) for feed, table in tables.items()})
-    if added:
-        workbook_files.rejected_cells(rows).write.parquet(f"{root}/workbook_rejects/{uuid.uuid4().hex}")
+    store_deliveries(facts, rows, root)
     return facts.inputs(inputs)
 
 

@@ -67,8 +67,7 @@ def trace_workbook_rows(files: DataFrame, stored: Inputs) -> DataFrame:
     known = rows.where("sheet_row is not null")
     parts = [rows.where("sheet_row is null").select(*PLACE, F.lit("unreadable").alias("outcome"))]
     for feed in ("loan", "ledger"):
-        readable = reduce(Column.__and__, [~books.unreadable(c, kind, must) for c, (kind, must) in books.FEEDS[feed].items()])
-        parts.append(known.where((F.col("feed") == feed) & ~readable).select(*PLACE, F.lit("rejected").alias("outcome")))
+        parts.append(known.where((F.col("feed") == feed) & ~books.readable(feed)).select(*PLACE, F.lit("rejected").alias("outcome")))
 
     loan_values = ["pos_cde", "outstanding_principal", "write_off_month", "write_off_balance_principal", "psdn", "max_bucket"]
     loans = books.typed_rows(rows, "loan", "loan_snapshots", also=("feed", "sheet_row", "column_name"))

@@ -13,11 +13,13 @@ both, and the workbooks that can't be opened.
 
 from __future__ import annotations
 
+import csv
 import io
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache, partial, reduce
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -28,7 +30,7 @@ from ..functions.materialize import materialize
 from .tables import SCHEMAS, SHEET_KPI_NAMES
 
 XML = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
-BROKEN = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, KeyError, IndexError, ValueError, EOFError)
+BROKEN = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, KeyError, IndexError, ValueError, EOFError, csv.Error)
 
 # Column -> (kind, whether it must be filled).
 LOAN_CELLS = {
@@ -70,6 +72,13 @@ def sheet_cells(content: bytes) -> Iterator[tuple[int, dict[str, tuple[str, bool
             row.clear()
 
 
+@cache
+def letters_of(at: int) -> str:
+    """Letters of the column at a position, counted from 1."""
+    before, last = divmod(at - 1, 26)
+    return (letters_of(before) if before else "") + chr(65 + last)
+
+
 def place(letters: str) -> int:
     """Position of a column from its letters: A is 1, AA is 27."""
     at = 0
@@ -98,15 +107,20 @@ def column_names(top: dict, below: dict, merged: dict[int, int]) -> dict[str, st
     return names
 
 
-def named_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Rows below the headings that have any cell of the feed; one with a null number for a broken workbook."""
+def workbook_sheet(content: bytes, feed: str) -> tuple[dict[int, int], Iterator[tuple[int, dict[str, tuple[str, bool]]]]]:
+    """The merged headings of a workbook's sheet, which only manager workbooks have, and its rows of cells."""
+    return merged_headings(content) if feed == "manager" else {}, sheet_cells(content)
+
+
+def named_rows(batches: Iterator[pd.DataFrame], opened: Callable = workbook_sheet) -> Iterator[pd.DataFrame]:
+    """Rows below the headings that have any cell of the feed; one with a null number for a file that ``opened`` can't read."""
     for batch in batches:
         for feed, file, received, content in batch.itertuples(index=False):
             rows, headings = [], 2 if feed == "manager" else 1
             try:
                 top, names = {}, {}
-                merged = merged_headings(content) if feed == "manager" else {}
-                for number, cells in sheet_cells(content):
+                merged, sheet = opened(content, feed)
+                for number, cells in sheet:
                     if number == 1:
                         top = cells
                     if number <= headings:
@@ -123,15 +137,18 @@ def named_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield out.assign(feed=feed, source_file=file, loaded_at=received)
 
 
-def read_workbooks(files: DataFrame, *feeds: str, latest_only: bool = True) -> DataFrame:
-    """Sheet rows of the latest delivery (or all) of each file name of ``feeds``: (feed, source_file, loaded_at, sheet_row, cells, numbers)."""
+def read_workbooks(files: DataFrame, *feeds: str, latest_only: bool = True, opened: Callable = workbook_sheet) -> DataFrame:
+    """Sheet rows of the latest delivery (or all) of each file name of ``feeds``: (feed, source_file, loaded_at, sheet_row, cells, numbers).
+
+    ``opened`` gives the merged headings and rows of a file's sheet.
+    """
     files = files.where(F.col("feed").isin(*feeds))
     if latest_only:
         latest = files.groupBy("file_name").agg(F.max("received_at").alias("received_at"))
         files = files.join(latest, ["file_name", "received_at"], "left_semi")
     return materialize(
         files.select("feed", "file_name", "received_at", "content")
-        .mapInPandas(named_rows, "feed string, source_file string, loaded_at timestamp, sheet_row long, "
+        .mapInPandas(partial(named_rows, opened=opened), "feed string, source_file string, loaded_at timestamp, sheet_row long, "
                                  "cells map<string,string>, numbers array<string>"))
 
 
@@ -160,11 +177,14 @@ def unreadable(name: str, kind: str, must: bool) -> Column:
     return F.when(missing, F.lit(must)).otherwise(cell_value(name, kind).isNull())
 
 
+def readable(feed: str) -> Column:
+    """Whether every cell of a sheet row can be read."""
+    return reduce(Column.__and__, [~unreadable(name, kind, must) for name, (kind, must) in FEEDS[feed].items()])
+
+
 def typed_rows(rows: DataFrame, feed: str, table: str, also: tuple[str, ...] = ()) -> DataFrame:
     """Readable sheet rows of a loan or ledger feed, with the columns of ``table`` and ``also``."""
-    good = rows.where((F.col("feed") == feed) & F.col("sheet_row").isNotNull())
-    for name, (kind, must) in FEEDS[feed].items():
-        good = good.where(~unreadable(name, kind, must))
+    good = rows.where((F.col("feed") == feed) & F.col("sheet_row").isNotNull()).where(readable(feed))
     good = good.withColumn("line_no", F.col("sheet_row"))
     return good.select(*[cell_value(c, FEEDS[feed][c][0]).alias(c) if c in FEEDS[feed] else F.col(c)
                          for c in SCHEMAS[table].fieldNames()], *also)

@@ -1,54 +1,61 @@
-"""Reading the manager workbooks as exported sheets (CSV text, one file per workbook).
-
-An export has two header rows: the first names the identity columns and, in
-merged cells, each KPI once above its twelve month columns; the second holds
-the month numbers 1-12 under each KPI. Every file is read whole (a workbook is
-small), split into cells, and each column position gets its flat name by
-carrying the last non-blank KPI name to the right within the file. Body cells
-are then pivoted into the fixed wide schema of the manager KPI sheet, so the
-rest of the pipeline reads exports and prepared tables alike. A comma inside a
-quoted cell does not split it.
+"""Reading CSV exports of the loan, ledger and manager workbooks.
+
+An export is one UTF-8 file with all rows of a workbook's sheet, so it has the workbook's
+headings and is loaded by the workbook's rules. Two things are lost on the way: every cell is
+text, and a merged heading stands in its first cell only. A KPI name therefore also covers the
+columns to its right that have a month but no name of their own. Quoted cells may hold
+commas, quotes and line breaks. A file that isn't UTF-8, or ends inside a quoted cell, can't be read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import csv
+import io
+from collections.abc import Iterator
+from itertools import chain, islice, zip_longest
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import SCHEMAS
+from .workbook_files import FEEDS, letters_of, manager_rows, read_workbooks
+
+LONGEST_CELL = 2 ** 31 - 1
+
+
+def covered_columns(top: list[str], below: list[str]) -> dict[int, int]:
+    """Last column that each heading covers, by the heading's own column."""
+    last, heading = {}, 0
+    for at, (name, month) in enumerate(zip_longest(top, below, fillvalue=""), 1):
+        if name.strip():
+            heading = last[at] = at
+        elif month.strip() and last.get(heading) == at - 1:
+            last[heading] = at
+    return last
+
+
+def export_sheet(content: bytes, feed: str) -> tuple[dict[int, int], Iterator[tuple[int, dict[str, tuple[str, bool]]]]]:
+    """The columns under each heading of an export, and its rows of cells."""
+    csv.field_size_limit(LONGEST_CELL)
+    lines = csv.reader(io.StringIO(content.decode("utf-8-sig"), newline=""), strict=True)
+    head = list(islice(lines, 2))
+    rows = ((number, {letters_of(at): (text, False) for at, text in enumerate(line, 1) if text.strip()})
+            for number, line in enumerate(chain(head, lines), 1))
+    return covered_columns(*(head + [[], []])[:2]) if feed == "manager" else {}, rows
 
-SHEET_COLUMNS = [f.name for f in SCHEMAS["manager_kpi_sheet"].fields if f.name != "source_file"]
 
-# A comma with an even number of quotes after it, so outside any quoted cell.
-COMMA = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+def export_files(spark: SparkSession, pattern: str, feed: str) -> DataFrame:
+    """The files matching ``pattern`` as deliveries of ``feed``, with the columns that ``read_exports`` takes."""
+    return spark.read.format("binaryFile").load(pattern).select(
+        F.lit(feed).alias("feed"), F.regexp_extract("path", "([^/]+)$", 1).alias("file_name"),
+        F.col("modificationTime").alias("received_at"), "content")
 
 
-def header_names(cells: DataFrame) -> DataFrame:
-    """(file, col, name): flat column names from the two header rows of each file."""
-    top = cells.where(F.col("line_no") == 0).select("file", "col", F.col("cell").alias("top"))
-    second = cells.where(F.col("line_no") == 1).select("file", "col", F.col("cell").alias("sub"))
-    carry = Window.partitionBy("file").orderBy("col").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    top = top.withColumn("group", F.last("top", ignorenulls=True).over(carry))
-    month = F.col("sub").try_cast("int")
-    name = F.when(month.between(1, 12),
-                  F.concat(F.lower(F.trim("group")), F.lit("_m"), F.lpad(month.cast("string"), 2, "0"))
-                  ).otherwise(F.lower(F.trim(F.coalesce("top", "sub"))))
-    return top.join(second, ["file", "col"], "left").select("file", "col", name.alias("name"))
+def read_exports(files: DataFrame) -> DataFrame:
+    """Sheet rows of the latest export of each name, from (feed, file_name, received_at, content)."""
+    return read_workbooks(files, *FEEDS, opened=export_sheet)
 
 
 def read_sheet_exports(spark: SparkSession, pattern: str) -> DataFrame:
-    """Workbook exports matching ``pattern`` as rows of the wide manager KPI sheet."""
-    files = spark.read.text(pattern, wholetext=True).select(F.input_file_name().alias("file"), "value")
-    lines = (files.select("file", F.posexplode(F.split("value", "\r?\n")).alias("line_no", "line"))
-             .where(F.length(F.trim("line")) > 0))
-    cells = (lines.select("file", "line_no", F.posexplode(F.split("line", COMMA)).alias("col", "cell"))
-             .withColumn("cell", F.regexp_replace(F.regexp_replace(F.trim("cell"), '^"(.*)"$', "$1"), '""', '"'))
-             .withColumn("cell", F.nullif(F.trim("cell"), F.lit(""))))
-    named = (cells.where(F.col("line_no") >= 2)
-             .join(header_names(cells), ["file", "col"], "inner")
-             .where(F.col("name").isin(SHEET_COLUMNS)))
-    wide = named.groupBy("file", "line_no").pivot("name", SHEET_COLUMNS).agg(F.first("cell"))
-    typed = [F.col(f.name).try_cast(f.dataType).alias(f.name) if f.name in SHEET_COLUMNS else None
-             for f in SCHEMAS["manager_kpi_sheet"].fields]
-    return wide.select(*[c for c in typed if c is not None],
-                       F.regexp_extract("file", r"([^/]+)$", 1).alias("source_file"))
+    """Manager exports matching ``pattern`` as rows of the wide manager KPI sheet, their texts trimmed."""
+    rows = manager_rows(read_exports(export_files(spark, pattern, "manager")))
+    return rows.withColumns({c: F.trim(c) for c in ("area_name", "sale_name", "email")})

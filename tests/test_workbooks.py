@@ -1,5 +1,9 @@
 """Workbook exports with merged KPI headers load into the wide sheet schema."""
 
+import datetime as dt
+
+from ledgerlens.plans.deliveries import load_csv_exports
+from ledgerlens.sources.fact_store import FactStore
 from ledgerlens.sources.workbooks import read_sheet_exports
 
 
@@ -31,3 +35,28 @@ def test_quoted_commas_stay_in_their_cell(spark, tmp_path):
     (tmp_path / "book.csv").write_text('month_key,area_name,sale_name,email,psdn,\n,,,,1,2\n202312,North,"An, ""Bo""",a@x.test,"5",6\n')
     row = read_sheet_exports(spark, str(tmp_path / "*.csv")).first()
     assert (row.sale_name, row.email, row.psdn_m01, row.psdn_m02) == ('An, "Bo"', "a@x.test", 5.0, 6.0)
+
+
+def test_exports_join_the_facts_once_and_are_reported_per_file(spark, tmp_path):
+    # made-up exports: texts with quotes, commas and line breaks, a total line, a file cut off inside a cell
+    ledger = ('transaction_date,account_code,account_description,analysis_code,amount,d_c\r\n'
+              '01/07/2024,700,"fee, ""late""\nsecond line",U.01.X.B,-5,D\r\n\r\n'
+              ' 02/07/2024 , 701 ,,U.01.X.B,7,C\r\n01/07/2024,x,,U.01.X.B,1,D\r\n,,Total,,3,')
+    loans = "kpi_month,application_id,pos_cde,outstanding_principal\n202407,1,p1,500\n202407,2,p1,\n202407,3,p1,#REF!"
+    managers = ("email,psdn,,notes,app_in,month_key,area_name\n,Tháng 1,Tháng 2,,Tháng 1,,\n"
+                "a@x.test,5, 6.5 ,9,away,202407,North")
+    day = dt.datetime(2024, 8, 1, tzinfo=dt.timezone.utc)
+    files = spark.createDataFrame(
+        [("ledger", "g.csv", day, ledger.encode()), ("loan", "l.csv", day, b"\xef\xbb\xbf" + loans.encode()),
+         ("manager", "m.csv", day, managers.encode()), ("loan", "cut.csv", day, b'kpi_month,application_id\n202407,"1'),
+         ("loan", "none.csv", day, b"kpi_month,application_id")],
+        "feed string, file_name string, received_at timestamp, content binary")
+    for _ in range(2):
+        got = {tuple(r)[:4] + (float(r.total),) for r in load_csv_exports(files, str(tmp_path)).collect()}
+        assert got == {("ledger", "g.csv", 2, 2, 2.0), ("loan", "l.csv", 2, 1, 500.0), ("manager", "m.csv", 2, 1, 11.5),
+                       ("loan", "cut.csv", 0, 0, 0.0), ("loan", "none.csv", 0, 0, 0.0)}
+        lines = FactStore(spark, f"{tmp_path}/facts").rows("ledger_entries").orderBy("line_no").collect()
+        assert [(r.line_no, r.account_description) for r in lines] == [(2, 'fee, "late"\nsecond line'), (4, None)]
+    rejects = spark.read.parquet(f"{tmp_path}/workbook_rejects/*")
+    assert {(r.source_file, r.sheet_row, r.column_name, r.cell_text) for r in rejects.collect()} >= {
+        ("cut.csv", None, None, None), ("g.csv", 5, "account_code", "x"), ("m.csv", 3, "app_in_m01", "away")}
