@@ -29,6 +29,7 @@ from .plans import month_ends, reports
 from .plans.deliveries import store_deliveries
 from .plans.month_ends import MonthEnds
 from .plans.monthly import MonthlyReport
+from .plans.monthly_totals import IncrementalReport, MonthlyTotals
 from .plans.publish import Warehouse, default_warehouse, report_month_of, run_backfill, run_monthly_report
 from .plans.refresh import refresh_warehouse as _refresh
 from .plans.restatements import report_restatements as _restatements
@@ -298,13 +299,15 @@ def close_month_from_workbooks(spark: SparkSession, data_dir: str, p: int = 2024
                                warehouse_dir: str | None = None) -> DataFrame:
     """Load what the stored facts lack of the feeds and workbooks, then build, publish and log month ``p`` from them.
 
+    Of the year so far, only months with new rows are added up again.
     What could not be read is kept in the warehouse's ``workbook_rejects``, in a folder for each run.
     """
     from .plans.publish import month_parameter
     wh = Warehouse(warehouse_dir) if warehouse_dir else default_warehouse(spark)
     stored = _load_workbooks(_inputs(spark, data_dir), wh.root)
     last_day = dt.date.fromisoformat(month_parameter(p))
-    return run_monthly_report(stored, last_day, last_day + dt.timedelta(days=1), wh)
+    report = IncrementalReport(stored, [p], MonthlyTotals(spark, wh.root))
+    return run_monthly_report(stored, last_day, last_day + dt.timedelta(days=1), wh, report)
 
 
 # -- reports ----------------------------------------------------------------------------------
