@@ -616,7 +616,7 @@ def rebuild_late_months(spark: SparkSession, data_dir: str,
 def bucket_roll_forecast(spark: SparkSession, data_dir: str, p: int = 202312, horizon: int = 6) -> DataFrame:
     """Loan counts by debt group projected ahead with observed roll rates."""
     from .operators.forecast import bucket_roll_forecast as _forecast
-    return _forecast(current_loans(_inputs(spark, data_dir)), p, horizon)
+    return _forecast(current_loans(_inputs(spark, data_dir), months=(p - 100, p)), p, horizon)
 
 
 def write_off_propensity(spark: SparkSession, data_dir: str) -> DataFrame:

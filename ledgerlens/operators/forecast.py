@@ -7,27 +7,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.materialize import materialize
 from ..functions.periods import add_months_key, month_index
 from ..sources.loans import bucket
-from .portfolio import roll_pairs
+from .portfolio import live_states
 
 STATES = ["1", "2", "3", "4", "5", "WO"]
 
 
-def transition_matrix(loans: DataFrame, p: int, window: int = 12) -> DataFrame:
-    """Per area (from_state, to_state, rate) over the month pairs ending at (p-1, p).
+def transition_matrix(moves: DataFrame) -> DataFrame:
+    """Per area (from_state, to_state, rate) from counted moves (area_id, state, to_state, n).
 
-    'WO' is absorbing and a group with no observed pairs stays where it is.
+    'WO' is absorbing and a group with no observed moves stays where it is.
     """
-    first = F.lit(p).cast("long")
-    pairs = roll_pairs(loans).where(
-        (F.col("next_month") <= first) & (F.col("next_month") > add_months_key(first, -window))
-        & F.col("from_bucket").between(1, 5) & F.col("to_state").isin(STATES))
-    counts = (pairs.groupBy("area_id", F.col("from_bucket").cast("string").alias("from_state"), "to_state")
-              .agg(F.count(F.lit(1)).alias("n")))
+    counts = moves.where(F.col("to_state").isin(STATES)).select("area_id", F.col("state").alias("from_state"), "to_state", "n")
     rates = counts.withColumn("rate", F.col("n") / F.sum("n").over(Window.partitionBy("area_id", "from_state")))
     observed = rates.select("area_id", "from_state").distinct()
-    areas = loans.select("area_id").distinct()
+    areas = moves.select("area_id").distinct()
     grid = areas.select("area_id", F.explode(F.array(*[F.lit(s) for s in STATES])).alias("from_state"))
     stay = (grid.join(observed, ["area_id", "from_state"], "left_anti")
             .select("area_id", "from_state", F.col("from_state").alias("to_state"), F.lit(1.0).alias("rate")))
@@ -35,15 +31,17 @@ def transition_matrix(loans: DataFrame, p: int, window: int = 12) -> DataFrame:
 
 
 def bucket_roll_forecast(loans: DataFrame, p: int = 202312, horizon: int = 6) -> DataFrame:
-    """Expected loans per area, step and state from repeatedly applying roll rates."""
-    from ..functions.materialize import materialize
-    T = F.broadcast(materialize(transition_matrix(loans, p).withColumnRenamed("area_id", "t_area"), 1))
-    start = (loans.where((F.col("kpi_month") == p)
-                         & (F.col("write_off_month").isNull() | (F.col("write_off_month") > p))
-                         & bucket().between(1, 5))
-             .groupBy("area_id", bucket().cast("string").alias("state"))
-             .agg(F.count(F.lit(1)).cast("double").alias("v")))
-    start = materialize(start, 1)
+    """Expected loans per area, step and state from repeatedly applying roll rates.
+
+    ``loans`` holds the current loans of p and the twelve months before. One pass counts them by area,
+    state and next state; the loans at p, whose next state isn't known, are where the forecast starts.
+    """
+    counted = materialize(
+        live_states(loans).where(F.col("from_bucket").between(1, 5))
+        .groupBy("area_id", F.col("from_bucket").cast("string").alias("state"), "to_state", (F.col("kpi_month") == p).alias("at_p"))
+        .agg(F.count(F.lit(1)).alias("n")))
+    T = F.broadcast(materialize(transition_matrix(counted).withColumnRenamed("area_id", "t_area"), 1))
+    start = counted.where("at_p").select("area_id", "state", F.col("n").cast("double").alias("v"))
     v = start
     steps = []
     for k in range(1, horizon + 1):

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.materialize import materialize
 from ..functions.numeric import as_money, safe_ratio
 from ..functions.periods import add_months_key, key_from_index, month_index
 from ..sources.loans import bucket
@@ -71,22 +72,24 @@ def approx_distinct_applications(snapshots: DataFrame, lg_config_k: int = 14) ->
             .agg(F.hll_sketch_estimate(sketch).cast("double").alias("approx_applications")))
 
 
-def roll_pairs(loans: DataFrame) -> DataFrame:
-    """Month-to-next-month pairs of an application's current rows, from one pass over its history."""
+def live_states(loans: DataFrame) -> DataFrame:
+    """Current rows not yet written off, with the state one month later; NULL without a snapshot of that month.
+
+    One pass over each application's history.
+    """
     history = Window.partitionBy("application_id").orderBy("kpi_month")
     rows = loans.select(
         "application_id", "area_id", "kpi_month", "write_off_month", "outstanding_principal",
         bucket().cast("int").alias("from_bucket"), F.lead("kpi_month").over(history).alias("next_month"),
         F.lead("write_off_month").over(history).alias("next_wo"), F.lead(bucket()).over(history).alias("next_bucket"))
-    pairs = rows.where((F.col("write_off_month").isNull() | (F.col("write_off_month") > F.col("kpi_month")))
-                       & (F.col("next_month") == add_months_key(F.col("kpi_month"), 1)))
+    live = rows.where(F.col("write_off_month").isNull() | (F.col("write_off_month") > F.col("kpi_month")))
     to_state = (F.when(F.col("next_wo") <= F.col("next_month"), F.lit("WO"))
                 .otherwise(F.col("next_bucket").cast("string")))
-    return pairs.drop("write_off_month").withColumn("to_state", to_state)
+    return live.withColumn("to_state", F.when(F.col("next_month") == add_months_key(F.col("kpi_month"), 1), to_state))
 
 
 def bucket_roll_rates(loans: DataFrame) -> DataFrame:
-    pairs = roll_pairs(loans)
+    pairs = live_states(loans).where("to_state is not null")
     counts = (pairs.groupBy("kpi_month", "area_id", "from_bucket", "to_state")
               .agg(F.count(F.lit(1)).alias("loans"),
                    F.coalesce(F.sum(as_money(F.col("outstanding_principal"))), zero()).alias("balance")))
@@ -95,29 +98,38 @@ def bucket_roll_rates(loans: DataFrame) -> DataFrame:
 
 
 def vintage_write_off_curves(loans: DataFrame) -> DataFrame:
-    last_month = loans.agg(F.max("kpi_month")).first()[0]
-    cohorts = (loans.where(F.col("psdn") == 1).groupBy("application_id")
-               .agg(F.min("kpi_month").alias("cohort_month")))
-    start = (loans.join(cohorts, "application_id")
-             .where(F.col("kpi_month") == F.col("cohort_month"))
-             .groupBy("cohort_month")
-             .agg(F.count(F.lit(1)).alias("cohort_loans"),
-                  F.coalesce(F.sum(as_money(F.col("outstanding_principal"))), zero()).alias("cohort_balance")))
-    events = (loans.where(F.col("kpi_month") == F.col("write_off_month"))
-              .join(cohorts, "application_id")
-              .withColumn("k", F.greatest(F.lit(0), month_index(F.col("write_off_month"))
-                                          - month_index(F.col("cohort_month"))).cast("int"))
-              .groupBy("cohort_month", "k")
-              .agg(F.sum(as_money(F.col("write_off_balance_principal"))).alias("wo")))
-    if last_month is None:
-        last_month = 0
-    horizon = (F.lit(int(last_month) // 100 * 12 + int(last_month) % 100 - 1)
-               - month_index(F.col("cohort_month"))).cast("int")
-    grid = start.select("cohort_month", "cohort_loans", "cohort_balance",
-                        F.explode(F.sequence(F.lit(0), horizon)).alias("months_on_book"))
+    """Write-offs of each cohort by months on book, from one aggregate by application.
+
+    An application has few snapshots, so its write-offs fit in one row. All later steps work on
+    a table of cohorts and months.
+    """
+    month = F.col("kpi_month")
+    apps = loans.groupBy("application_id").agg(
+        F.min(F.when(F.col("psdn") == 1, F.struct("kpi_month", "outstanding_principal"))).alias("start"),
+        F.collect_list(F.when(month == F.col("write_off_month"), F.struct("kpi_month", "write_off_balance_principal"))).alias("events"),
+        F.max(month).alias("last_month"))
+    cohort = F.col("start.kpi_month")
+    none = F.lit(None)
+    origin = F.struct(none.cast("int").alias("k"), F.lit(1).alias("loan"), F.col("start.outstanding_principal").alias("balance"),
+                      none.cast("long").alias("wo"))
+    written_off = F.transform("events", lambda e: F.struct(
+        F.greatest(F.lit(0), month_index(e["kpi_month"]) - month_index(cohort)).cast("int").alias("k"), F.lit(0).alias("loan"),
+        none.cast("long").alias("balance"), e["write_off_balance_principal"].alias("wo")))
+    sums = materialize(
+        apps.select(cohort.alias("cohort_month"), "last_month", F.inline(F.concat(F.array(origin), written_off)))
+        .groupBy("cohort_month", "k").agg(
+            F.sum("loan").alias("cohort_loans"), F.coalesce(F.sum(as_money(F.col("balance"))), zero()).alias("cohort_balance"),
+            F.sum(as_money(F.col("wo"))).alias("wo"), F.max("last_month").alias("last_month")))
+
+    last_month = sums.agg(F.max("last_month")).first()[0] or 0
+    known = sums.where("cohort_month is not null")
+    horizon = (month_index(F.lit(last_month)) - month_index(F.col("cohort_month"))).cast("int")
+    grid = known.where("k is null").select("cohort_month", "cohort_loans", "cohort_balance",
+                                           F.explode(F.sequence(F.lit(0), horizon)).alias("months_on_book"))
+    events = known.where("k is not null").select("cohort_month", F.col("k").alias("months_on_book"), "wo")
     running = Window.partitionBy("cohort_month").orderBy("months_on_book").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    curve = (grid.join(events.withColumnRenamed("k", "months_on_book"), ["cohort_month", "months_on_book"], "left")
+    curve = (grid.join(events, ["cohort_month", "months_on_book"], "left")
              .withColumn("cum_write_off", F.sum(F.coalesce("wo", zero())).over(running).cast("decimal(38,0)")))
     return curve.select("cohort_month", "months_on_book", "cohort_loans", "cohort_balance", "cum_write_off",
                         safe_ratio(F.col("cum_write_off"), F.col("cohort_balance"), 100.0).alias("cum_write_off_pct"))

@@ -58,3 +58,28 @@ def test_manager_dim_rerun_on_own_output_changes_nothing(spark, small_dir):
     assert len(ids) == len(set(ids))
     registry = {r.sales_email: r.id for r in inputs.manager_registry.collect()}
     assert all(dict((r[2], r[0]) for r in rows)[e] == i for e, i in registry.items())
+
+
+def test_roll_forecast_applies_observed_rates(spark, small_dir):
+    p, states = 202312, ["1", "2", "3", "4", "5", "WO"]
+    got = {(r.area_id, r.step, r.state): r.expected_loans for r in jobs.bucket_roll_forecast(spark, small_dir, p, 3).collect()}
+    moves = {}
+    for r in jobs.bucket_roll_rates(spark, small_dir).where("kpi_month between 202212 and 202311").collect():
+        of = moves.setdefault((r.area_id, str(r.from_bucket)), {})
+        of[r.to_state] = of.get(r.to_state, 0) + r.loans
+    loans = current_loans(Inputs(spark, small_dir)).where(f"kpi_month = {p} and (write_off_month is null or write_off_month > {p})")
+    now = {}
+    for r in loans.selectExpr("area_id", "string(coalesce(max_bucket, 1)) state").collect():
+        of = now.setdefault(r.area_id, dict.fromkeys(states, 0.0))
+        of[r.state] += 1
+    want = {}
+    for area, counts in now.items():
+        for step in (1, 2, 3):
+            after = dict.fromkeys(states, 0.0)
+            for state, n in counts.items():
+                rates = moves.get((area, state), {state: 1})
+                for to, loans_moved in rates.items():
+                    after[to] += n * loans_moved / sum(rates.values())
+            counts = after
+            want |= {(area, step, state): n for state, n in after.items()}
+    assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-6 for k in want)
