@@ -96,3 +96,19 @@ def test_a_stop_while_writing_the_loan_state_loses_nothing(spark, tmp_path, monk
     assert [r.application_id for r in LoanState(spark, work).rows().collect()] == [1]
     run_loan_stream(spark, f"{source}/*", work)
     assert sorted(r.application_id for r in LoanState(spark, work).rows().collect()) == [1, 2]
+
+
+def test_late_loans_are_added_without_writing_their_month_anew(spark, tmp_path):
+    t = dt.datetime(2023, 2, 3)
+    source, work = str(tmp_path / "in"), tmp_path / "work"
+    # made-up snapshot rows for the test
+    for folder, ids in (("a", range(5)), ("b", [9]), ("c", range(10, 16))):
+        _write(spark, [(202301, "P", "x", i, 100, None, None, 1, 1, folder, t) for i in ids], SCHEMAS["loan_snapshots"], f"{source}/{folder}")
+        run_loan_stream(spark, f"{source}/*", str(work))
+        state = LoanState(spark, str(work))
+        if folder == "b":
+            late = state.parts()[202301][-1]
+            assert spark.read.parquet(str(work / "state" / f"version={late}")).count() == 1
+    # by now more rows came later than at first, so the month has been merged
+    assert len(state.parts()[202301]) == 1
+    assert sorted(r.application_id for r in state.rows().collect()) == [*range(5), *range(9, 16)]
