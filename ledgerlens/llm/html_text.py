@@ -1,18 +1,20 @@
 """Main text of web pages, with a suffix array per host to find boilerplate.
 
-A page is cut into blocks in page order. Markup that says what it is decides
-alone: menus, headers, footers, sidebars, forms, notices, adverts and comments
-are dropped, and blocks of an article or main element are the text. For all other
-blocks the pages of a host decide together. Their word streams are concatenated,
-a suffix array sorts all positions, and neighbouring suffixes from distinct pages
-that share a long run of words mark that run as repeated. Blocks mostly covered by
-runs that recur over a good part of the pages are boilerplate; unique ones stay.
-Pages with the same blocks count as one, so copies of an article keep its text.
+A page is cut into blocks in page order. Markup that says what it is goes first: menus, headers,
+footers, sidebars, forms, notices, adverts and comments are dropped, and a page with an article or
+main element keeps only what lies in it. Then the pages of a host decide together on all blocks
+that are left. Their word streams are concatenated, a suffix array sorts all positions, and
+neighbouring suffixes from distinct pages that share a run of words mark that run as repeated.
+Blocks mostly covered by runs that recur over enough of the pages are boilerplate; all others stay.
+
+Articles quote and share passages, so within an article or main element only what recurs on nearly
+every page of the host goes, and only if it is the smaller part of the page: near copies of an
+article keep their text. Elsewhere a good part of the pages is enough. Pages with and without such
+an element are compared apart. Pages with the same blocks count as one, so copies keep their text.
 
 Hosts of any size are handled: their pages are dealt over groups of about
 ``GROUP_PAGES``, each with a suffix array of its own, as boilerplate recurs in
-every group. A page with an article or main element keeps only what lies in it.
-A null or empty page has an empty text. Character references are decoded, white
+every group. A null or empty page has an empty text. Character references are decoded, white
 space inside a block becomes one space, and blocks are joined by line feeds.
 """
 
@@ -27,12 +29,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.materialize import materialize
+from ..functions.joins import sized
 from .urls import host_of
 
 GROUP_PAGES = 400
 # A repeated run has at least so many words, on at least so many pages and this share of the group's.
 RUN_WORDS, RUN_PAGES, RUN_SHARE = 4, 3, 0.1
+# The same for runs within article and main elements.
+ARTICLE_RUN_PAGES, ARTICLE_RUN_SHARE = 10, 0.8
 
 # A comment, an element whose content is no text, or a tag.
 MARKUP = re.compile(
@@ -124,8 +128,8 @@ def suffix_array(tokens: np.ndarray) -> np.ndarray:
             return order
 
 
-def repeated(tokens: np.ndarray, page: np.ndarray, pages: int) -> np.ndarray:
-    """For each token, whether a run of words around it recurs on enough distinct pages."""
+def repeated(tokens: np.ndarray, page: np.ndarray, pages: int, least: float) -> np.ndarray:
+    """For each token, whether a run of words around it recurs on at least ``least`` distinct pages."""
     covered = np.zeros(len(tokens) + 1, np.int64)
     if len(tokens) > RUN_WORDS:
         order = suffix_array(tokens)
@@ -135,16 +139,16 @@ def repeated(tokens: np.ndarray, page: np.ndarray, pages: int) -> np.ndarray:
             same &= tokens[order[1:] + k] == tokens[order[:-1] + k]
         run = np.concatenate([[0], np.cumsum(~same)])
         distinct = np.unique(run * (pages + 1) + page[order]) // (pages + 1)
-        often = np.bincount(distinct, minlength=run[-1] + 1) >= max(RUN_PAGES, RUN_SHARE * pages)
+        often = np.bincount(distinct, minlength=run[-1] + 1) >= least
         starts = order[often[run]]
         np.add.at(covered, starts, 1)
         np.add.at(covered, starts + RUN_WORDS, -1)
     return np.cumsum(covered)[:-1] > 0
 
 
-def keep_unique_blocks(group: pd.DataFrame) -> pd.DataFrame:
-    """Texts of pages (id, blocks) of one host without the blocks that recur on pages with other contents."""
-    copies = group["blocks"].map(tuple)
+def keep_unique_blocks(pages: pd.Series, article: bool) -> list[str]:
+    """Texts of pages (their blocks) of one host without the blocks that recur on pages with other contents."""
+    copies = pages.map(tuple)
     contents = copies.unique()
     ids: dict[str, int] = {}
     tokens, page, block = [], [], []
@@ -156,33 +160,40 @@ def keep_unique_blocks(group: pd.DataFrame) -> pd.DataFrame:
             page += [p] * (len(words) + 1)
             block += [b] * (len(words) + 1)
     tokens, page, block = (np.array(x, np.int64) for x in (tokens, page, block))
-    again = repeated(tokens, page, len(contents)) | (tokens < 0)
+    least, share = (ARTICLE_RUN_PAGES, ARTICLE_RUN_SHARE) if article else (RUN_PAGES, RUN_SHARE)
+    again = repeated(tokens, page, len(contents), max(least, share * len(contents))) | (tokens < 0)
     texts = {}
     cuts = np.searchsorted(page, np.arange(len(contents) + 1))
     for p, blocks in enumerate(contents):
         at = slice(cuts[p], cuts[p + 1])
         unique = np.bincount(block[at][~again[at]], minlength=len(blocks))
         size = np.bincount(block[at], minlength=len(blocks)) - 1
-        texts[blocks] = "\n".join(t for t, u, n in zip(blocks, unique, size) if 2 * u > n)
-    return pd.DataFrame({"id": group["id"], "text": [texts[blocks] for blocks in copies]})
+        kept = 2 * unique > size
+        if article and 2 * size[kept].sum() <= size.sum():
+            kept[:] = True
+        texts[blocks] = "\n".join(t for t, k in zip(blocks, kept) if k)
+    return [texts[blocks] for blocks in copies]
+
+
+def host_texts(group: pd.DataFrame) -> pd.DataFrame:
+    """(id, url, text) of pages (id, url, article, blocks) of one host."""
+    return pd.concat([part[["id", "url"]].assign(text=keep_unique_blocks(part["blocks"], bool(article)))
+                      for article, part in group.groupby("article")])
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """(``id_col``, ``url_col``, text) of every page; ids must be distinct."""
+    """(``id_col``, ``url_col``, text) of every page."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [blocks_of(page or "") for page in batch["html"]]
-            sure = [not b or b[0][0] == KEPT for b in found]
-            yield pd.DataFrame({"id": batch["id"], "url": batch["url"],
-                                "text": ["\n".join(t for _, t in b) if s else None for b, s in zip(found, sure)],
-                                "blocks": [None if s else [t for _, t in b] for b, s in zip(found, sure)]})
-
-    each = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
-    each = materialize(each.mapInPandas(cut, "id long, url string, text string, blocks array<string>"))
-    unsure = each.where("blocks is not null").select("id", host_of(F.col("url")).alias("host"), "blocks")
-    groups = unsure.groupBy("host").agg(F.ceil(F.count("*") / GROUP_PAGES).alias("groups"))
-    unsure = unsure.join(groups, "host").withColumn("part", F.pmod(F.xxhash64("id"), "groups"))
-    judged = unsure.groupBy("host", "part").applyInPandas(keep_unique_blocks, "id long, text string")
-    texts = each.where("blocks is null").select("id", "url", "text").unionByName(
-        each.where("blocks is not null").select("id", "url").join(judged, "id"))
+            yield batch[["id", "url", "host", "part"]].assign(
+                article=[bool(b) and b[0][0] == KEPT for b in found], blocks=[[t for _, t in b] for b in found])
+
+    each = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"),
+                        F.coalesce(host_of(F.col(url_col)), F.lit("")).alias("host"))
+    large = each.groupBy("host").agg(F.ceil(F.count("*") / GROUP_PAGES).alias("groups")).where("groups > 1")
+    dealt = each.join(sized(large), "host", "left").withColumn("part", F.pmod(F.xxhash64("id", "url"), F.coalesce("groups", F.lit(1))))
+    texts = (dealt.select("id", "url", "html", "host", "part")
+             .mapInPandas(cut, "id long, url string, host string, part long, article boolean, blocks array<string>")
+             .groupBy("host", "part").applyInPandas(host_texts, "id long, url string, text string"))
     return texts.select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text")

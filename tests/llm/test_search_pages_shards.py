@@ -66,6 +66,17 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert {r["page_id"]: r["text"] for r in html_text.extract_text(pages).collect()} == dict(enumerate(texts))
 
 
+def test_notices_within_articles_are_dropped_but_shared_passages_stay(spark):
+    notice, shared = "sign up here for our weekly letter", "a saying that every third story likes to quote"
+    texts = [f"<p>story number {i} begins n{i} x{i} and goes on for y{i} z{i}</p>" + f"<p>{shared}</p>" * (i % 3 == 0) for i in range(12)]
+    copies = [f"<article><p>one long article that was put up at several addresses</p><p>copy {i}</p></article>" for i in range(12)]
+    pages = [(i, f"http://a.net/{i}", f"<article>{t}<p>{notice}</p></article>") for i, t in enumerate(texts)]
+    pages += [(100 + i, f"http://b.net/{i}", t) for i, t in enumerate(copies)]
+    got = {r["page_id"]: r["text"] for r in html_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"story number {i} begins n{i} x{i} and goes on for y{i} z{i}" + f"\n{shared}" * (i % 3 == 0) for i in range(12)} | {
+        100 + i: f"one long article that was put up at several addresses\ncopy {i}" for i in range(12)}
+
+
 def test_suffix_array_sorts_all_suffixes():
     tokens = np.random.default_rng(1).integers(0, 3, 200)
     assert html_text.suffix_array(tokens).tolist() == sorted(range(200), key=lambda i: tokens[i:].tolist())
