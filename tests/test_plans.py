@@ -1,5 +1,8 @@
 """Physical plans of the heavy reductions have the intended shape."""
 
+import re
+
+from ledgerlens.operators import quality
 from ledgerlens.operators.ledger_metrics import ledger_month_totals
 from ledgerlens.operators.loan_totals import loan_month_area_totals
 from ledgerlens.sources.loans import current_loans
@@ -26,3 +29,15 @@ def test_ledger_reduction_uses_hash_aggregates_without_python(spark, small_dir):
     assert "EvalPython" not in plan
     assert "transaction_date" in plan and "GreaterThanOrEqual(transaction_date" in plan
     assert plan.count("ledger_entries.parquet") == 1
+
+
+def _below_shuffles(df, table: str) -> list[str]:
+    """For each scan of a table, the plan from the shuffle above it down to the scan."""
+    return [p for p in re.findall(r"Exchange (?:(?!Exchange ).)*?FileScan[^\n]*", _plan(df), re.S) if f"{table}.parquet" in p]
+
+
+def test_late_arrivals_make_rows_distinct_after_the_shuffle(spark, small_dir):
+    rows = quality.late_arrivals(Inputs(spark, small_dir))
+    for table in ("loan_snapshots", "ledger_entries"):
+        part, = _below_shuffles(rows, table)
+        assert "Aggregate" not in part
