@@ -41,3 +41,9 @@ def test_late_arrivals_make_rows_distinct_after_the_shuffle(spark, small_dir):
     for table in ("loan_snapshots", "ledger_entries"):
         part, = _below_shuffles(rows, table)
         assert "Aggregate" not in part
+
+
+def test_duplicate_snapshots_are_found_without_copying_all_rows(spark, small_dir):
+    rows = quality.duplicate_loan_snapshots(Inputs(spark, small_dir).loan_snapshots)
+    part, = _below_shuffles(rows, "loan_snapshots")
+    assert "Aggregate" not in part and "Expand" not in part
