@@ -47,3 +47,8 @@ def test_duplicate_snapshots_are_found_without_copying_all_rows(spark, small_dir
     rows = quality.duplicate_loan_snapshots(Inputs(spark, small_dir).loan_snapshots)
     part, = _below_shuffles(rows, "loan_snapshots")
     assert "Aggregate" not in part and "Expand" not in part
+
+
+def test_input_checks_group_and_sort_after_the_shuffle(spark, small_dir):
+    parts = _below_shuffles(quality.validate_inputs(Inputs(spark, small_dir)), "loan_snapshots")
+    assert len(parts) == 2 and not any("Aggregate" in p or "Sort" in p for p in parts)
