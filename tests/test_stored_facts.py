@@ -64,3 +64,11 @@ def test_bad_debt_moves_by_cause(spark):
     loans = spark.createDataFrame(rows, "kpi_month long, application_id long, area_id string, outstanding_principal long, max_bucket long, write_off_month long")
     got = {r.area_id: tuple(map(int, r[2:])) for r in bad_debt_movements(loans, 202302, 202302).collect()}
     assert got == {"B": (150, 40, 0, -20, -30, -20, 120), "C": (9, 0, -9, 0, 0, 0, 0)}
+
+
+def test_a_month_from_one_file_is_stored_by_all_tasks_that_hold_it(spark, tmp_path):
+    rows = [(202301, "P1", "x", i, 100, None, None, 0, 1, "loans.xlsx", DAY) for i in range(200)]
+    store = FactStore(spark, str(tmp_path))
+    assert store.load({"loan_snapshots": spark.createDataFrame(rows, SCHEMAS["loan_snapshots"]).repartition(4)}) == 1
+    assert len(list(tmp_path.glob("loan_snapshots/version=*/month=202301/*.parquet"))) == 4
+    assert store.rows("loan_snapshots").where("month = 202301").count() == 200
