@@ -2,7 +2,7 @@
 
 Ledger files are read as a stream, and any file may arrive late. The keys of all
 lines seen so far are kept in a table partitioned by posting month. Each batch is
-compared with the keys of its own months only, its new lines are counted or checked,
+compared with the keys of its own months and files only, its new lines are counted or checked,
 and their keys are added. Every batch writes to folders of its own, which a replay
 after a restart overwrites, so no line is lost or counted twice.
 """
@@ -20,9 +20,10 @@ from ..operators.accounts import load_rules, metric_of
 from ..operators.ledger_metrics import area_char
 from ..operators.quality import late_postings
 from ..sources.ledger import LINE_KEY
-from ..sources.sinks import path_exists
+from ..sources.sinks import path_exists, write_periods
 from ..sources.tables import SCHEMAS, Inputs
 
+USED = [*LINE_KEY, "transaction_date", "account_code", "analysis_code", "amount", "loaded_at"]
 SEEN_SCHEMA = "source_file string, line_no bigint, batch bigint, month bigint"
 TOTALS_SCHEMA = "year int, area_id string, metric_id bigint, amount decimal(38,0), lines bigint, batch bigint"
 
@@ -34,16 +35,19 @@ def _each_new_line(spark: SparkSession, source_dir: str, work_dir: str, files_pe
 
     def consume(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        lines = batch.dropDuplicates(LINE_KEY).withColumn("month", month_key(F.col("transaction_date"))).persist()
-        months = [r["month"] for r in lines.select("month").distinct().collect()]
+        lines = (batch.select(*USED).repartition(*LINE_KEY).dropDuplicates(LINE_KEY)
+                 .withColumn("month", month_key(F.col("transaction_date"))).persist())
+        found = lines.select("month", "source_file").distinct().collect()
+        months, files = ({r[c] for r in found} for c in ("month", "source_file"))
         new = lines
         if path_exists(session, seen_dir):
             seen = (session.read.schema(SEEN_SCHEMA).parquet(seen_dir)
-                    .where(F.col("month").isin(months) & (F.col("batch") < batch_id)))
+                    .where(F.col("month").isin(months) & F.col("source_file").isin(files) & (F.col("batch") < batch_id)))
             new = lines.join(seen, LINE_KEY, "left_anti")
+        # no more tasks than can run at once, as each writes a file, and one for every month that it meets
+        new = new.coalesce(session.sparkContext.defaultParallelism)
         work(new).write.mode("overwrite").parquet(os.path.join(work_dir, result, f"batch={batch_id}"))
-        (new.select(*LINE_KEY, "month").write.mode("overwrite").partitionBy("month")
-         .parquet(os.path.join(seen_dir, f"batch={batch_id}")))
+        write_periods(new.select(*LINE_KEY, "month"), os.path.join(seen_dir, f"batch={batch_id}"), "month", "overwrite")
         lines.unpersist()
 
     stream = (spark.readStream.schema(SCHEMAS["ledger_entries"])

@@ -7,7 +7,7 @@ import pytest
 
 from ledgerlens.sources.commits import Commits
 from ledgerlens.sources.tables import SCHEMAS, Inputs
-from ledgerlens.streaming.ledger import run_ytd_totals_stream, streamed_ytd_totals
+from ledgerlens.streaming.ledger import run_late_postings_stream, run_ytd_totals_stream, streamed_late_postings, streamed_ytd_totals
 from ledgerlens.streaming.loans import LoanState, run_loan_stream, streamed_loan_fact
 
 
@@ -112,3 +112,18 @@ def test_late_loans_are_added_without_writing_their_month_anew(spark, tmp_path):
     # by now more rows came later than at first, so the month has been merged
     assert len(state.parts()[202301]) == 1
     assert sorted(r.application_id for r in state.rows().collect()) == [*range(5), *range(9, 16)]
+
+
+def test_a_small_ledger_batch_leaves_few_files(spark, tmp_path):
+    # made-up ledger lines for the test
+    day, source, work = dt.date(2023, 1, 5), str(tmp_path / "in"), tmp_path / "work"
+    _write(spark, [(day, 1, "x", "A", 5, "D", "gl.csv", i, dt.datetime(2023, 3, 1)) for i in range(2000)], SCHEMAS["ledger_entries"], f"{source}/a")
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(tasks))
+    try:
+        run_late_postings_stream(spark, f"{source}/*", str(work))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert streamed_late_postings(spark, str(work)).count() == 2000
+    assert len(list(work.glob("seen/batch=*/month=*/*.parquet"))) <= tasks // 2
