@@ -2,8 +2,11 @@
 
 import datetime as dt
 
+import pyarrow as pa
+
 from ledgerlens.plans.deliveries import load_csv_exports
 from ledgerlens.sources.fact_store import FactStore
+from ledgerlens.sources.workbook_files import PACKED_ROWS, named_rows
 from ledgerlens.sources.workbooks import read_sheet_exports
 
 
@@ -60,3 +63,22 @@ def test_exports_join_the_facts_once_and_are_reported_per_file(spark, tmp_path):
     rejects = spark.read.parquet(f"{tmp_path}/workbook_rejects/*")
     assert {(r.source_file, r.sheet_row, r.column_name, r.cell_text) for r in rejects.collect()} >= {
         ("cut.csv", None, None, None), ("g.csv", 5, "account_code", "x"), ("m.csv", 3, "app_in_m01", "away")}
+
+
+def test_rows_of_a_large_sheet_are_packed_in_parts_and_kept_only_if_all_can_be_read():
+    # made-up sheets for the test
+    def opened(content, feed):
+        def sheet():
+            yield 1, {"A": ("application_id", False)}
+            for number in range(2, PACKED_ROWS + 12):
+                yield number, {"A": (str(number), True)}
+            if content == b"broken":
+                raise ValueError("cut off")
+        return {}, sheet()
+
+    files = pa.RecordBatch.from_pydict({"feed": ["loan", "loan"], "file_name": ["good", "bad"], "content": [b"whole", b"broken"],
+                                        "received_at": [dt.datetime(2024, 8, 1)] * 2})
+    parts = [part.select(["source_file", "sheet_row"]).to_pylist() for part in named_rows([files], opened)]
+    assert [len(part) for part in parts] == [PACKED_ROWS, 10, 1]
+    assert [r["sheet_row"] for part in parts[:2] for r in part] == list(range(2, PACKED_ROWS + 12))
+    assert parts[2] == [{"source_file": "bad", "sheet_row": None}]
