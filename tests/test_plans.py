@@ -2,9 +2,11 @@
 
 import re
 
+from ledgerlens import config
 from ledgerlens.operators import quality
 from ledgerlens.operators.ledger_metrics import ledger_month_totals
 from ledgerlens.operators.loan_totals import loan_month_area_totals
+from ledgerlens.plans import reports
 from ledgerlens.sources.loans import current_loans
 from ledgerlens.sources.tables import Inputs
 
@@ -52,3 +54,14 @@ def test_duplicate_snapshots_are_found_without_copying_all_rows(spark, small_dir
 def test_input_checks_group_and_sort_after_the_shuffle(spark, small_dir):
     parts = _below_shuffles(quality.validate_inputs(Inputs(spark, small_dir)), "loan_snapshots")
     assert len(parts) == 2 and not any("Aggregate" in p or "Sort" in p for p in parts)
+
+
+def test_scheme_study_sorts_rows_once_and_without_their_texts(spark):
+    ranks = [f"rank_{name}" for name in config.SCALE_KPIS + config.FINANCIAL_KPIS]
+    # made-up managers for the test
+    board = spark.createDataFrame([(202301, "B", f"m{i}@example.test", *[i] * 8) for i in range(1, 4)],
+                                  "year_month long, area_id string, sales_email string, " + ", ".join(f"{r} int" for r in ranks))
+    study = reports.incentive_scheme_study(board)
+    assert [(r.best_place, r.worst_place) for r in study.orderBy("sales_email").collect()] == [(1, 1), (2, 2), (3, 3)]
+    sorts = [line for line in _plan(study).splitlines() if "Sort [" in line and "scheme" in line]
+    assert sorts and len(set(s.split("Sort [")[1] for s in sorts)) == 1
