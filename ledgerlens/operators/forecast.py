@@ -61,12 +61,14 @@ def bucket_roll_forecast(loans: DataFrame, p: int = 202312, horizon: int = 6) ->
 
 
 def propensity_features(loans: DataFrame) -> DataFrame:
-    """Per snapshot: bucket, balance and recent history features of the application."""
+    """Per snapshot: bucket, balance and recent history features of the application, and the months of its write-offs."""
+    written_off = F.when(F.col("kpi_month") == F.col("write_off_month"), F.col("write_off_month"))
     app = Window.partitionBy("application_id").orderBy("kpi_month")
     recent = app.rowsBetween(-3, 0)
     b = bucket().cast("double")
     return (loans.select("application_id", "kpi_month", "write_off_month", "outstanding_principal",
                          "max_bucket", "psdn")
+            .withColumn("wo_months", F.collect_set(written_off).over(Window.partitionBy("application_id")))
             .withColumn("b", b)
             .withColumn("b_prev", F.coalesce(F.lag(b, 1).over(app), b))
             .withColumn("b_max3", F.max(b).over(recent))
@@ -83,27 +85,25 @@ def write_off_propensity(loans: DataFrame, train_until: int = 202306, cutoff: in
 
     A logistic regression (Spark ML) over bucket indicators and recent
     history, trained on snapshots up to ``train_until`` and applied to the
-    loans open at ``cutoff`` using data up to ``cutoff`` only.
+    loans open at ``cutoff`` using data up to ``cutoff`` only. The features are
+    stored first, as training reads them several times.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 
-    known = loans.where(F.col("kpi_month") <= cutoff)
-    live = F.col("write_off_month").isNull() | (F.col("write_off_month") > F.col("kpi_month"))
-    feats = propensity_features(known).where(live)
-    events = (known.where(F.col("kpi_month") == F.col("write_off_month"))
-              .groupBy("application_id").agg(F.collect_set("write_off_month").alias("wo_months")))
     m, until = F.col("kpi_month"), add_months_key(F.col("kpi_month"), horizon)
-    label = F.coalesce(F.exists("wo_months", lambda x: (x > m) & (x <= until)), F.lit(False))
-    train = (feats.where(F.col("kpi_month") <= train_until)
-             .join(events, "application_id", "left")
-             .withColumn("label", label.cast("double")))
+    live = F.col("write_off_month").isNull() | (F.col("write_off_month") > m)
+    label = F.exists("wo_months", lambda x: (x > m) & (x <= until)).cast("double").alias("label")
+    feats = materialize(
+        propensity_features(loans.where(m <= cutoff)).where(live & ((m <= train_until) | (m == cutoff)))
+        .select("application_id", "kpi_month", "b", "b_prev", "b_max3", "age", "log_balance", "balance_drop", label))
+    train = feats.where(m <= train_until)
     enc = OneHotEncoder(inputCols=["b", "b_max3"], outputCols=["b_vec", "b_max3_vec"], handleInvalid="keep")
     vec = VectorAssembler(inputCols=["b_vec", "b_max3_vec", "b_prev", "age", "log_balance", "balance_drop"],
                           outputCol="features", handleInvalid="keep")
     model = Pipeline(stages=[enc, vec, LogisticRegression(maxIter=50, regParam=0.001)]).fit(train)
-    scored = model.transform(feats.where(F.col("kpi_month") == cutoff))
+    scored = model.transform(feats.where(m == cutoff))
     from pyspark.ml.functions import vector_to_array
     return scored.select("application_id", vector_to_array("probability")[1].alias("score"))
 

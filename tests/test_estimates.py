@@ -3,7 +3,8 @@
 from pyspark.sql import functions as F
 
 from ledgerlens import jobs
-from ledgerlens.sources.loans import current_loans
+from ledgerlens.operators.forecast import propensity_features
+from ledgerlens.sources.loans import by_application, current_loans
 from ledgerlens.sources.managers import manager_dim
 from ledgerlens.sources.tables import Inputs
 
@@ -48,6 +49,17 @@ def test_write_off_propensity_auc_on_later_events(spark, small_dir):
     assert auc >= 0.75
 
 
+def test_propensity_features_shuffle_the_loans_once(spark, small_dir):
+    features = propensity_features(current_loans(Inputs(spark, small_dir), deal=by_application))
+    plan = features._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    got = {(r.application_id, r.kpi_month): r for r in features.collect()}
+    months = {}
+    for r in current_loans(Inputs(spark, small_dir)).collect():
+        months.setdefault(r.application_id, set()).update([r.write_off_month] if r.kpi_month == r.write_off_month else [])
+    assert any(months.values()) and all(set(r.wo_months) == months[app] for (app, _), r in got.items())
+
+
 def test_manager_dim_rerun_on_own_output_changes_nothing(spark, small_dir):
     inputs = Inputs(spark, small_dir)
     first = manager_dim(inputs)
