@@ -7,6 +7,8 @@ import pytest
 from ledgerlens.operators.portfolio import bad_debt_movements
 from ledgerlens.sources.commits import Commits, ConcurrentChange
 from ledgerlens.sources.fact_store import WORKBOOK, FactStore
+from ledgerlens.sources.ledger import ingest_ledger_feed
+from ledgerlens.sources.loans import in_month_order, ingest_loan_feed, quarantined_loans
 from ledgerlens.sources.managers import stored_managers
 from ledgerlens.sources.tables import SCHEMAS, Inputs
 from ledgerlens.sources.workbook_files import column_names
@@ -72,3 +74,19 @@ def test_a_month_from_one_file_is_stored_by_all_tasks_that_hold_it(spark, tmp_pa
     assert store.load({"loan_snapshots": spark.createDataFrame(rows, SCHEMAS["loan_snapshots"]).repartition(4)}) == 1
     assert len(list(tmp_path.glob("loan_snapshots/version=*/month=202301/*.parquet"))) == 4
     assert store.rows("loan_snapshots").where("month = 202301").count() == 200
+
+
+def test_facts_are_shuffled_once_before_they_are_stored(spark, small_dir):
+    inputs = Inputs(spark, small_dir)
+    for fact in (ingest_loan_feed(inputs, in_month_order), ingest_ledger_feed(inputs)):
+        plan = fact._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plan
+
+
+def test_only_latest_versions_with_an_unknown_outlet_are_quarantined(spark):
+    later = DAY + dt.timedelta(days=9)
+    loans = [(1, "?", DAY), (1, "P", later), (2, "P", DAY), (2, "?", later), (2, "?", later), (3, "P", DAY), (4, "?", DAY)]
+    inputs = Inputs.of(
+        spark, pos_outlets=spark.createDataFrame([("A", "P")], SCHEMAS["pos_outlets"]),
+        loan_snapshots=spark.createDataFrame([(202301, pos, "x", i, 5, None, None, 0, 1, "f", at) for i, pos, at in loans], SCHEMAS["loan_snapshots"]))
+    assert sorted(r.application_id for r in quarantined_loans(inputs).collect()) == [2, 4]
