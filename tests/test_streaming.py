@@ -127,3 +127,19 @@ def test_a_small_ledger_batch_leaves_few_files(spark, tmp_path):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert streamed_late_postings(spark, str(work)).count() == 2000
     assert len(list(work.glob("seen/batch=*/month=*/*.parquet"))) <= tasks // 2
+
+
+def test_ledger_totals_keep_numbers_of_known_areas_only(spark, small_dir, tmp_path):
+    rules = spark.read.parquet(os.path.join(small_dir, "account_rules.parquet"))
+    account = int(rules.where("match_kind = 'exact'").orderBy("rule_order").first().account_pattern)
+    source, work = str(tmp_path / "in"), str(tmp_path / "work")
+    day, loaded = dt.date(2023, 1, 10), dt.datetime(2023, 1, 11)
+    # made-up ledger lines for the test; the second comes twice in one batch, and the last three have no area or no metric
+    _write(spark, [(day, code, None, unit, 1_000_000, "C", "gl_1", line, loaded) for code, unit, line in (
+        (account, "UNIT.01.B.POS", 1), (account, "UNIT.01.C.POS", 2), (account, "UNIT.01.C.POS", 2),
+        (account, "UNIT.01.b.POS", 3), (account, "UNIT", 4), (1, "UNIT.01.B.POS", 5))], SCHEMAS["ledger_entries"], f"{source}/a")
+    run_ytd_totals_stream(Inputs(spark, small_dir), f"{source}/*", work)
+    assert sorted((r.area_id, r.value, r.lines) for r in streamed_ytd_totals(spark, work).collect()) == [("B", 1.0, 1), ("C", 1.0, 1)]
+    stored = spark.read.parquet(os.path.join(work, "seen"))
+    assert sorted(r.line_no for r in stored.collect()) == [1, 2, 5]
+    assert [name for name, kind in stored.dtypes if kind == "string"] == ["source_file"]
