@@ -5,8 +5,9 @@ import datetime as dt
 import pyarrow as pa
 
 from ledgerlens.plans.deliveries import load_csv_exports
+from ledgerlens.sources import workbook_files
 from ledgerlens.sources.fact_store import FactStore
-from ledgerlens.sources.workbook_files import PACKED_ROWS, named_rows
+from ledgerlens.sources.workbook_files import PACKED_ROWS, ROWS_AT_ONCE, named_rows, read_workbooks
 from ledgerlens.sources.workbooks import read_sheet_exports
 
 
@@ -82,3 +83,19 @@ def test_rows_of_a_large_sheet_are_packed_in_parts_and_kept_only_if_all_can_be_r
     assert [len(part) for part in parts] == [PACKED_ROWS, 10, 1]
     assert [r["sheet_row"] for part in parts[:2] for r in part] == list(range(2, PACKED_ROWS + 12))
     assert parts[2] == [{"source_file": "bad", "sheet_row": None}]
+
+
+def test_a_task_holds_one_workbook_at_a_time(spark, monkeypatch):
+    def held(batches, opened):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({
+                "feed": ["loan"], "source_file": ["x"], "loaded_at": pa.array([0], pa.timestamp("us", "UTC")), "sheet_row": [batch.num_rows],
+                "cells": pa.array([[]], pa.map_(pa.string(), pa.string())), "numbers": pa.array([[]], pa.list_(pa.string()))})
+
+    monkeypatch.setattr(workbook_files, "named_rows", held)
+    before = spark.conf.get(ROWS_AT_ONCE)
+    # made-up deliveries for the test
+    files = spark.createDataFrame([("loan", f"f{i}", dt.datetime(2024, 1, 1), b"x") for i in range(40)],
+                                  "feed string, file_name string, received_at timestamp, content binary")
+    assert [r.sheet_row for r in read_workbooks(files, "loan").collect()] == [1] * 40
+    assert spark.conf.get(ROWS_AT_ONCE) == before
