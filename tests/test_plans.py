@@ -45,6 +45,11 @@ def test_late_arrivals_make_rows_distinct_after_the_shuffle(spark, small_dir):
         assert "Aggregate" not in part
 
 
+def test_report_lines_are_made_distinct_after_the_shuffle(spark, small_dir):
+    part, = _below_shuffles(ledger_month_totals(Inputs(spark, small_dir)), "ledger_entries")
+    assert "Aggregate" not in part
+
+
 def test_duplicate_snapshots_are_found_without_copying_all_rows(spark, small_dir):
     rows = quality.duplicate_loan_snapshots(Inputs(spark, small_dir).loan_snapshots)
     part, = _below_shuffles(rows, "loan_snapshots")
